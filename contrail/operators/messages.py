@@ -18,7 +18,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions import flight as X
-from ..functions import json_types as J
 from ..schemas import FLIGHT_NAMES, PAYLOAD_FIELDS, PAYLOAD_NAMES, PAYLOAD_SCHEMA
 
 FLIGHT_TOPIC = "opsdb-cdc.OPS.flights"
@@ -28,34 +27,57 @@ LANDED, DEAD, TOMBSTONE = "landed", "dead", "tombstone"
 
 
 
+def value_text(value: Column) -> Column:
+    """Message bytes as text, invalid UTF-8 replaced by U+FFFD."""
+    return F.make_valid_utf8(value.cast("string"))
+
+
 def _declared() -> Column:
     return F.array(*[F.lit(n) for n in sorted(PAYLOAD_NAMES)])
 
 
-def value_text(value: Column) -> Column:
-    """Message bytes as text, invalid UTF-8 replaced by U+FFFD."""
-    return F.make_valid_utf8(value.cast("string"))
+# JSON kinds (as ``schema_of_variant`` names them) accepted for each declared type.
+_KINDS = {"bigint": "BIGINT", "int": "BIGINT", "double": r"BIGINT|DOUBLE|DECIMAL\(\d+,\d+\)",
+          "string": "STRING"}
+_INT_RANGE = (-(2 ** 31), 2 ** 31 - 1)
+
+
+def payload_shape_pattern() -> str:
+    """Regex the payload's ``schema_of_variant`` text must match when every
+    declared field is present and null or of its type (keys sort by code point)."""
+    parts = [f"{name}: (?:{_KINDS[dtype.simpleString()]}|VOID)"
+             for name, dtype in sorted(PAYLOAD_FIELDS, key=lambda f: f[0])]
+    return "^OBJECT<" + ", ".join(parts) + ">$"
 
 
 def classify(msgs: DataFrame) -> DataFrame:
-    """Add ``kind``, ``reason``, ``value_text`` and the parsed ``__payload`` map."""
+    """Add ``kind``, ``reason``, ``value_text`` and the parsed envelope.
+
+    One parse per message; the type check is a single regular-expression
+    match on the payload's variant schema plus a range test of the int
+    fields, which keeps the generated code small.
+    """
     raw = F.col("value").cast("string")
     utf8 = F.is_valid_utf8(raw)
     env = F.try_variant_get(F.try_parse_json(raw), "$", "struct<payload: variant>")
-    payload = F.try_variant_get(env["payload"], "$", "map<string,variant>")
-    keys, declared = F.map_keys(F.col("__payload")), _declared()
-    drift = F.size(F.array_except(keys, declared)) + F.size(F.array_except(declared, keys)) > 0
-    type_ok = F.lit(True)
+    payload = F.col("__env")["payload"]
+    keys = F.map_keys(F.try_variant_get(payload, "$", "map<string,variant>"))
+    declared = _declared()
+    drift = (F.size(F.array_except(F.col("__keys"), declared))
+             + F.size(F.array_except(declared, F.col("__keys")))) > 0
+    shape_ok = F.schema_of_variant(payload).rlike(payload_shape_pattern())
+    in_range = F.lit(True)
     for name, dtype in PAYLOAD_FIELDS:
-        type_ok = type_ok & F.coalesce(J.holds_type(J.field(F.col("__payload"), name), dtype),
-                                       F.lit(False))
+        if dtype.simpleString() == "int":
+            v = F.try_variant_get(payload, f"$.{name}", "bigint")
+            in_range = in_range & F.coalesce(v.between(*_INT_RANGE), F.lit(True))
     reason = (F.when(F.col("value").isNull(), F.lit(None))
               .when(~utf8 | F.col("__env").isNull(), F.lit("malformed"))
-              .when(F.col("__payload").isNull(), F.lit("no_payload"))
+              .when(F.col("__keys").isNull(), F.lit("no_payload"))
               .when(drift, F.lit("drift"))
-              .when(~type_ok, F.lit("type")))
+              .when(~(shape_ok & in_range), F.lit("type")))
     return (msgs.withColumn("__env", F.when(utf8, env))
-            .withColumn("__payload", F.when(utf8, payload))
+            .withColumn("__keys", keys)
             .withColumn("reason", reason)
             .withColumn("kind", F.when(F.col("value").isNull(), F.lit(TOMBSTONE))
                         .when(F.col("reason").isNull(), F.lit(LANDED)).otherwise(F.lit(DEAD)))
@@ -105,8 +127,8 @@ def dead_letters(classified: DataFrame, max_failures: int = MAX_FAILURES) -> Dat
 
 def schema_drift(classified: DataFrame) -> DataFrame:
     """Messages whose payload field names differ from the declared set."""
-    keys, declared = F.map_keys(F.col("__payload")), _declared()
-    return (classified.where(F.col("__payload").isNotNull())
+    keys, declared = F.col("__keys"), _declared()
+    return (classified.where(F.col("__keys").isNotNull())
             .select("partition", "offset",
                     F.array_sort(F.array_except(keys, declared)).alias("added"),
                     F.array_sort(F.array_except(declared, keys)).alias("missing"))

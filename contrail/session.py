@@ -50,21 +50,20 @@ def build_session(app_name: str = "contrail", master: str | None = None,
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and job-owned tables.
 
-    Read from ``spark.checkpoint.dir``.  When unset and the session is local,
-    a new scratch folder is made and recorded in the session; on a cluster an
-    unset value is an error because executors cannot share a local folder.
+    Read from ``spark.checkpoint.dir`` (or a directory set with
+    ``setCheckpointDir``).  When unset and the session is local, a new scratch
+    folder is made and set as the checkpoint directory; on a cluster an unset
+    value is an error because executors cannot share a local folder.
     """
-    root = spark.conf.get(CHECKPOINT_CONF, None) or spark.sparkContext.getCheckpointDir()
+    sc = spark.sparkContext
+    root = sc.getCheckpointDir() or sc.getConf().get(CHECKPOINT_CONF, None)
     if root:
         return root.rstrip("/")
-    master = spark.sparkContext.master or ""
-    if not master.startswith("local"):
+    if not (sc.master or "").startswith("local"):
         raise RuntimeError(
             f"{CHECKPOINT_CONF} is not set; point it at shared storage for this cluster")
-    root = tempfile.mkdtemp(prefix="contrail-")
-    spark.conf.set(CHECKPOINT_CONF, root)
-    spark.sparkContext.setCheckpointDir(root)
-    return root
+    sc.setCheckpointDir(tempfile.mkdtemp(prefix="contrail-"))
+    return sc.getCheckpointDir().rstrip("/")
 
 
 def new_work_dir(spark: SparkSession, name: str) -> str:

@@ -14,7 +14,7 @@ def spark():
     s = build_session("contrail-tests", master="local[4]", shuffle_partitions=8,
                       extra={"spark.driver.memory": "4g"})
     s.sparkContext.setLogLevel("ERROR")
-    if not s.conf.get("spark.checkpoint.dir", None):
-        s.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="contrail-test-"))
+    if not s.sparkContext.getCheckpointDir():
+        s.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="contrail-test-"))
     yield s
     s.stop()
