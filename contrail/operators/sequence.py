@@ -6,6 +6,11 @@ each partition; ``monotonically_increasing_id`` then carries (partition index,
 position in partition).  The per-partition row counts - one row per partition,
 so their size is bounded by the partition count - give each partition its
 starting offset, which is broadcast back.
+
+The numbered rows are materialised once with a reliable ``checkpoint`` (in
+the session's shared checkpoint folder) before counts and offsets are taken,
+so both read the same numbering even when the input itself is not
+deterministic.
 """
 
 from __future__ import annotations
@@ -13,6 +18,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..session import checkpoint_root
+
 _POSITION_BITS = 33
 
 
@@ -26,8 +33,9 @@ def assign_sequence(df: DataFrame, order: list[Column], name: str = "id",
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     mid = "__contrail_mid"
+    checkpoint_root(spark)
     ranged = (df.repartitionByRange(n, *order).sortWithinPartitions(*order)
-              .withColumn(mid, F.monotonically_increasing_id()))
+              .withColumn(mid, F.monotonically_increasing_id())).checkpoint(eager=True)
     part = F.shiftrightunsigned(F.col(mid), _POSITION_BITS)
     pos = F.col(mid).bitwiseAND(F.lit((1 << _POSITION_BITS) - 1))
     counts = ranged.groupBy(part.alias("__part")).agg(F.count(F.lit(1)).alias("__n"))
