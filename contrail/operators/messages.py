@@ -50,6 +50,17 @@ def payload_shape_pattern() -> str:
     return "^OBJECT<" + ", ".join(parts) + ">$"
 
 
+def pin(df: DataFrame, **columns: Column) -> DataFrame:
+    """Add columns computed exactly once per row.
+
+    A one-element ``inline`` (a Generate node) holds the values, so the
+    optimizer cannot copy their expressions into later filters and
+    projections; without it a filter on ``kind`` would re-parse each message
+    once per reference.
+    """
+    return df.select("*", F.inline(F.array(F.struct(*[c.alias(n) for n, c in columns.items()]))))
+
+
 def classify(msgs: DataFrame) -> DataFrame:
     """Add ``kind``, ``reason``, ``value_text`` and the parsed envelope.
 
@@ -60,6 +71,7 @@ def classify(msgs: DataFrame) -> DataFrame:
     raw = F.col("value").cast("string")
     utf8 = F.is_valid_utf8(raw)
     env = F.try_variant_get(F.try_parse_json(raw), "$", "struct<payload: variant>")
+    parsed = pin(msgs, __env=F.when(utf8, env), __utf8=utf8)
     payload = F.col("__env")["payload"]
     keys = F.map_keys(F.try_variant_get(payload, "$", "map<string,variant>"))
     declared = _declared()
@@ -71,16 +83,16 @@ def classify(msgs: DataFrame) -> DataFrame:
         if dtype.simpleString() == "int":
             v = F.try_variant_get(payload, f"$.{name}", "bigint")
             in_range = in_range & F.coalesce(v.between(*_INT_RANGE), F.lit(True))
+    with_keys = pin(parsed, __keys=keys)
     reason = (F.when(F.col("value").isNull(), F.lit(None))
-              .when(~utf8 | F.col("__env").isNull(), F.lit("malformed"))
+              .when(~F.col("__utf8") | F.col("__env").isNull(), F.lit("malformed"))
               .when(F.col("__keys").isNull(), F.lit("no_payload"))
               .when(drift, F.lit("drift"))
               .when(~(shape_ok & in_range), F.lit("type")))
-    return (msgs.withColumn("__env", F.when(utf8, env))
-            .withColumn("__keys", keys)
-            .withColumn("reason", reason)
-            .withColumn("kind", F.when(F.col("value").isNull(), F.lit(TOMBSTONE))
-                        .when(F.col("reason").isNull(), F.lit(LANDED)).otherwise(F.lit(DEAD)))
+    judged = pin(with_keys, reason=reason)
+    return (judged.withColumn("kind", F.when(F.col("value").isNull(), F.lit(TOMBSTONE))
+                              .when(F.col("reason").isNull(), F.lit(LANDED))
+                              .otherwise(F.lit(DEAD)))
             .withColumn("value_text", value_text(F.col("value"))))
 
 
