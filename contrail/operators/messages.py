@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions import flight as X
+from .pinning import pin
 from ..schemas import FLIGHT_NAMES, PAYLOAD_FIELDS, PAYLOAD_NAMES, PAYLOAD_SCHEMA
 
 FLIGHT_TOPIC = "opsdb-cdc.OPS.flights"
@@ -50,17 +51,6 @@ def payload_shape_pattern() -> str:
     return "^OBJECT<" + ", ".join(parts) + ">$"
 
 
-def pin(df: DataFrame, **columns: Column) -> DataFrame:
-    """Add columns computed exactly once per row.
-
-    A one-element ``inline`` (a Generate node) holds the values, so the
-    optimizer cannot copy their expressions into later filters and
-    projections; without it a filter on ``kind`` would re-parse each message
-    once per reference.
-    """
-    return df.select("*", F.inline(F.array(F.struct(*[c.alias(n) for n, c in columns.items()]))))
-
-
 def classify(msgs: DataFrame) -> DataFrame:
     """Add ``kind``, ``reason``, ``value_text`` and the parsed envelope.
 
