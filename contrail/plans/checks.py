@@ -52,7 +52,7 @@ def accepted_values_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.check_accepted_values(raw, ACCEPTED_VALUES)
 
 
-# Reference SQL (DuckDB dialect).
+# The checks stated in SQL (DuckDB dialect), used to test the jobs.
 FRESHNESS_CHECK_SQL = """WITH m AS (SELECT max(ingestion_time) AS max_loaded_at FROM raw_flights),
 a AS (SELECT max_loaded_at,
   epoch_us(TIMESTAMPTZ '2026-01-01 00:00:00+00') - epoch_us(max_loaded_at) AS us FROM m)

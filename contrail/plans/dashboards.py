@@ -56,7 +56,7 @@ def route_count_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
     return D.route_count_approx(live_flights(spark, tables_dir))
 
 
-# Reference SQL (DuckDB dialect) for the tables above.
+# The same tables stated in SQL (DuckDB dialect), used to test the jobs.
 
 DELAY_KPIS_SQL = f"""SELECT airline_code, CAST(year(flight_date) AS INTEGER) AS year,
   'Q' || CAST(quarter(flight_date) AS VARCHAR) AS quarter,

@@ -76,7 +76,7 @@ def fact_flights_status_fanout(spark: SparkSession, tables_dir: str) -> DataFram
     return build_fact(spark, stage_flights(spark, tables_dir), match_reason=False)
 
 
-# Reference SQL (DuckDB dialect) stating what the jobs above return, over the
+# SQL (DuckDB dialect) stating what the jobs above return, used to test them, over the
 # raw tables registered as views under their names.
 
 def _staged_select(source: str, keep_id: bool = False) -> str:

@@ -291,7 +291,7 @@ def publish_staging_view(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.createDataFrame(published, "schema_name string, object_name string, kind string")
 
 
-# Reference SQL (DuckDB dialect): the fact after one nightly run on an empty
+# In SQL (DuckDB dialect), used to test the job: the fact after one nightly run on an empty
 # warehouse - live flights only, dimensions numbered from the live rows.
 def _nightly_sql() -> str:
     from .star import LIVE_STAGED_SQL, _fact_sql, _member_sql

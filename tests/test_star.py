@@ -26,7 +26,7 @@ CASES = [
 
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_matches_reference_sql(spark, job, sql):
+def test_matches_its_sql(spark, job, sql):
     d = sf_dir("0.01")
     assert_same(job(spark, d), duck(d), sql)
 
@@ -38,7 +38,7 @@ ODD_CASES = [c for c in CASES[:7] if c[0] is not star.cdc_latest]
 
 
 @pytest.mark.parametrize("job,sql", ODD_CASES, ids=[c[0].__name__ for c in ODD_CASES])
-def test_matches_reference_sql_on_odd_rows(spark, job, sql):
+def test_matches_its_sql_on_odd_rows(spark, job, sql):
     d = os.path.join(data_root(), "odd")
     assert_same(job(spark, d), duck(d), sql)
 
