@@ -48,23 +48,27 @@ def check_freshness(df: DataFrame, column: str, now: dt.datetime | str | Column,
                     .when(over(warn_s), F.lit(WARN)).otherwise(F.lit(PASS)).alias("status")))
 
 
-def check_relationships(child: DataFrame, checks: list[tuple[str, DataFrame, str]]) -> DataFrame:
-    """One row per (child column, parent, parent key): failures and status.
+def check_relationships(child: DataFrame, checks: list[tuple]) -> DataFrame:
+    """One row per (child column, parent, parent key[, bounded]): failures and status.
 
-    A row fails when its key is not NULL and equals no parent key.
+    A row fails when its key is not NULL and equals no parent key.  Parents
+    marked bounded (fixed-size dimensions) are broadcast directly; others only
+    after their key count is checked.
     """
-    out = child.select(*[F.col(c) for c, _, _ in checks])
+    checks = [tuple(c) + (False,) if len(c) == 3 else tuple(c) for c in checks]
+    out = child.select(*[F.col(c[0]) for c in checks])
     flags = []
-    for i, (col_name, parent, parent_key) in enumerate(checks):
+    for i, (col_name, parent, parent_key, bounded) in enumerate(checks):
         marker = f"__hit{i}"
         keys = parent.select(F.col(parent_key).alias(f"__k{i}")).distinct() \
             .withColumn(marker, F.lit(True))
-        out = out.join(sized_broadcast(keys), out[col_name] == F.col(f"__k{i}"), "left") \
+        keys = F.broadcast(keys) if bounded else sized_broadcast(keys)
+        out = out.join(keys, out[col_name] == F.col(f"__k{i}"), "left") \
             .drop(f"__k{i}")
         flags.append(F.count_if(F.col(col_name).isNotNull() & F.col(marker).isNull())
                      .alias(col_name))
     counts = out.agg(*flags)
-    return _unpivot_counts(counts, [c for c, _, _ in checks], "column_name", "failures") \
+    return _unpivot_counts(counts, [c[0] for c in checks], "column_name", "failures") \
         .withColumn("status", F.when(F.col("failures") == 0, F.lit(PASS)).otherwise(F.lit(FAIL)))
 
 

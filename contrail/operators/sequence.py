@@ -23,14 +23,25 @@ from ..session import checkpoint_root
 _POSITION_BITS = 33
 
 
+SMALL_ROWS = 200_000
+
+
 def assign_sequence(df: DataFrame, order: list[Column], name: str = "id",
-                    start: int | Column = 1, partitions: int | None = None) -> DataFrame:
+                    start: int | Column = 1, partitions: int | None = None,
+                    small_rows: int = SMALL_ROWS) -> DataFrame:
     """Add ``name`` = start, start + 1, ... following ``order`` (ascending keys).
 
     ``order`` should be a total order; among exact ties the numbering is
     arbitrary.  ``start`` may be a literal or a one-value column expression.
+    An input counted at no more than ``small_rows`` rows (dimension members,
+    for instance) is numbered by one ordered window, which then holds a
+    bounded number of rows; anything larger takes the distributed path.
     """
     spark = df.sparkSession
+    start_col = start if isinstance(start, Column) else F.lit(start)
+    if small_rows and df.count() <= small_rows:
+        w = Window.orderBy(*order)
+        return df.withColumn(name, (F.row_number().over(w) - 1 + start_col).cast("long"))
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     mid = "__contrail_mid"
     checkpoint_root(spark)
@@ -41,7 +52,6 @@ def assign_sequence(df: DataFrame, order: list[Column], name: str = "id",
     counts = ranged.groupBy(part.alias("__part")).agg(F.count(F.lit(1)).alias("__n"))
     w = Window.orderBy("__part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select("__part", F.coalesce(F.sum("__n").over(w), F.lit(0)).alias("__base"))
-    start_col = start if isinstance(start, Column) else F.lit(start)
     out = (ranged.join(F.broadcast(offsets), part == F.col("__part"))
            .withColumn(name, (F.col("__base") + pos + start_col).cast("long"))
            .drop(mid, "__part", "__base"))

@@ -130,11 +130,12 @@ def read_fact(table: KeyedTable) -> DataFrame:
 # ---------------------------------------------------------------- checks
 
 def relationship_checks(fact: DataFrame, dims: dict[str, DataFrame]) -> list[tuple]:
-    return ([("date_id", dims["dim_date"], "date_id")]
-            + [(k, dims["dim_time"], "time_id") for k in TIME_KEYS]
-            + [("origin_id", dims["dim_origin"], "origin_id"),
-               ("destination_id", dims["dim_destination"], "destination_id"),
-               ("status_id", dims["dim_flight_status"], "status_id")])
+    # (fact column, parent, parent key, parent has a fixed size bound)
+    return ([("date_id", dims["dim_date"], "date_id", True)]
+            + [(k, dims["dim_time"], "time_id", True) for k in TIME_KEYS]
+            + [("origin_id", dims["dim_origin"], "origin_id", False),
+               ("destination_id", dims["dim_destination"], "destination_id", False),
+               ("status_id", dims["dim_flight_status"], "status_id", True)])
 
 
 def check_star_relationships(fact: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:

@@ -107,3 +107,17 @@ def test_staging_keeps_blanks_and_unicode_case(spark):
     exprs = dict(staging.STAGED_EXPRESSIONS)
     got = raw.select(F.expr(exprs["origin_city"]), F.expr(exprs["origin_state"])).first()
     assert tuple(got) == ("ärzö city, éx ", "état")
+
+
+def test_distributed_numbering_is_dense_and_ordered(spark):
+    from contrail.operators.sequence import assign_sequence
+    df = spark.range(0, 30000, 1, 7).select((F.col("id") * 7919 % 30011).alias("k"))
+    first = assign_sequence(df, [F.col("k")], name="pos", small_rows=0)
+    rows = sorted((r.k, r.pos) for r in first.collect())
+    assert [p for _, p in rows] == list(range(1, 30001))
+    # Numbering a filtered, already numbered input, starting after 100.
+    second = assign_sequence(first.where(F.col("pos") % 3 == 0), [F.col("k")], name="id",
+                             start=101, small_rows=0)
+    got = sorted((r.k, r.id) for r in second.collect())
+    assert [i for _, i in got] == list(range(101, 101 + len(got)))
+    assert [k for k, _ in got] == sorted(k for k, p in rows if p % 3 == 0)
