@@ -17,12 +17,18 @@ from .facts import sized_broadcast
 PASS, WARN, ERROR, FAIL = "pass", "warn", "error", "fail"
 
 
-def _ts_literal(now: dt.datetime | str | Column) -> Column:
-    if isinstance(now, Column):
-        return now
-    if isinstance(now, dt.datetime):
-        now = now.strftime("%Y-%m-%d %H:%M:%S.%f")
-    return F.to_timestamp(F.lit(str(now)))
+def instant(value: dt.datetime | str | Column) -> Column:
+    """A timestamp literal; naive datetimes and text are read as UTC, whatever
+    the session time zone."""
+    if isinstance(value, Column):
+        return value
+    if isinstance(value, str):
+        value = dt.datetime.fromisoformat(value)
+    if value.tzinfo is None:
+        value = value.replace(tzinfo=dt.timezone.utc)
+    epoch = dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)
+    micros = (value - epoch) // dt.timedelta(microseconds=1)
+    return F.timestamp_micros(F.lit(micros))
 
 
 def check_freshness(df: DataFrame, column: str, now: dt.datetime | str | Column,
@@ -33,7 +39,7 @@ def check_freshness(df: DataFrame, column: str, now: dt.datetime | str | Column,
     Error when the age exceeds ``error_after`` or there is no value; warn when
     it exceeds ``warn_after``; an age equal to a limit does not exceed it.
     """
-    now_c = _ts_literal(now)
+    now_c = instant(now)
     newest = F.max(F.col(column))
     age_us = F.unix_micros(now_c) - F.unix_micros(F.col("max_loaded_at"))
     age = F.floor(age_us / F.lit(1_000_000)).cast("long")

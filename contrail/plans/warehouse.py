@@ -248,10 +248,11 @@ def nightly_run(spark: SparkSession, wh: Warehouse, landing_dir: str, glob: str,
     publish_staging_view_at(spark, run_dir, wh.raw_path)
     dims = merge_star(spark, wh, raw, now.date(), run_dir)
     fact = read_fact(wh.fact)
-    report = star_quality_report(fact, dims).withColumn("run_at", F.lit(now).cast("timestamp"))
+    report = star_quality_report(fact, dims).withColumn("run_at", quality.instant(now))
     report.write.mode("append").parquet(wh.quality_path)
     return {"freshness": fresh["status"], "dims": dims, "fact": fact,
-            "report": spark.read.parquet(wh.quality_path).where(F.col("run_at") == F.lit(now))}
+            "report": spark.read.parquet(wh.quality_path)
+            .where(F.col("run_at") == quality.instant(now))}
 
 
 # ---------------------------------------------------------------- jobs
