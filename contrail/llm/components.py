@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..session import new_work_dir
+from .shared import stored
 
 
 def smallest_reachable(links: DataFrame) -> DataFrame:
@@ -15,16 +16,14 @@ def smallest_reachable(links: DataFrame) -> DataFrame:
     the label of that label, so the rounds grow with the logarithm of the
     longest path.  Each round is a stored table.
     """
-    spark = links.sparkSession
-    folder = new_work_dir(spark, "components")
-    links.select("a", "b").union(links.select("b", "a")).write.parquet(f"{folder}/links")
-    both = spark.read.parquet(f"{folder}/links")
+    folder = new_work_dir(links.sparkSession, "components")
+    links = stored(links.select("a", "b"), f"{folder}/links")
+    both = links.union(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
     labels = both.groupBy("a").agg(F.min("b").alias("b")).select(
         F.col("a").alias("node"), F.least("a", "b").alias("label"))
     number = 0
     while True:
-        labels.write.parquet(f"{folder}/labels-{number}")
-        labels = spark.read.parquet(f"{folder}/labels-{number}")
+        labels = stored(labels, f"{folder}/labels-{number}")
         near = (both.join(labels.withColumnRenamed("node", "b"), "b")
                 .groupBy(F.col("a").alias("node")).agg(F.min("label").alias("near")))
         moved = labels.join(near, "node").select(

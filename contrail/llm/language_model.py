@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from ..session import new_work_dir
 from ..sources.tables import read_table
-from .shared import fold_of
+from .shared import fold_of, stored
 from .shingles import mixed, word_hashes
 
 #: Words in one chunk, about; a longer text is a chunk of its own.
@@ -162,17 +162,14 @@ def scored(docs: DataFrame, chunk_bytes: int = 12_000_000) -> DataFrame:
     Columns: doc_id, n_tokens, n_known, train_tokens, base_score (single words
     alone), score.  The end of a text is a token; a null text is empty.
     """
-    spark = docs.sparkSession
-    folder = new_work_dir(spark, "language-model")
-    chunks(docs).write.option("compression", "zstd").parquet(f"{folder}/chunks")
-    stored = spark.read.parquet(f"{folder}/chunks")
+    folder = new_work_dir(docs.sparkSession, "language-model")
+    packed = stored(chunks(docs), f"{folder}/chunks")
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    (stored.mapInArrow(_requests(1 + size // chunk_bytes),
-                       "chunk long, part int, pairs boolean, keys binary, counts binary")
-     .groupBy("part").applyInArrow(_answers, "chunk long, part int, pairs boolean, counts binary, "
-                                             "tokens long, types long")
-     .write.option("compression", "zstd").parquet(f"{folder}/counts"))
-    counts = spark.read.parquet(f"{folder}/counts")
+    counts = stored(packed.mapInArrow(
+        _requests(1 + size // chunk_bytes),
+        "chunk long, part int, pairs boolean, keys binary, counts binary")
+        .groupBy("part").applyInArrow(_answers, "chunk long, part int, pairs boolean, counts binary, "
+                                                "tokens long, types long"), f"{folder}/counts")
     total = counts.agg(F.sum("tokens").alias("tokens"), F.sum("types").alias("types")).first()
     tokens, types = total.tokens or 0, total.types or 0
 
@@ -195,7 +192,7 @@ def scored(docs: DataFrame, chunk_bytes: int = 12_000_000) -> DataFrame:
                     "score": np.add.reduceat(full, starts)})
     answers = counts.groupBy("chunk").agg(
         F.collect_list(F.struct("part", "pairs", "counts")).alias("answers"))
-    return stored.drop("trained").join(answers, "chunk").mapInArrow(
+    return packed.drop("trained").join(answers, "chunk").mapInArrow(
         score, "doc_id long, n_tokens long, n_known long, train_tokens long, base_score double, "
                "score double")
 

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from ..session import new_work_dir
 from ..sources.tables import read_table
 from .components import smallest_reachable
+from .shared import stored
 from .shingles import CirculantMinHash, shingle_sets
 
 #: With 34 bands of 6 rows, two sets of similarity 0.85 miss each other once in 10 million pairs.
@@ -72,10 +73,7 @@ def links(docs: DataFrame, pairs: DataFrame, percent: int, words: int = 3) -> Da
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
     full = (docs.select("doc_id", "text").join(wanted, "doc_id", "left_semi")
             .mapInArrow(sets, "doc_id long, elements array<long>"))
-    spark = docs.sparkSession
-    stored = f"{new_work_dir(spark, 'shingles')}/rows"
-    full.write.parquet(stored)
-    full = spark.read.parquet(stored)
+    full = stored(full, f"{new_work_dir(docs.sparkSession, 'shingles')}/rows")
     both = (pairs.join(full.select(F.col("doc_id").alias("a"), F.col("elements").alias("left")), "a")
             .join(full.select(F.col("doc_id").alias("b"), F.col("elements").alias("right")), "b"))
     common = both.select("a", "b", F.size(F.array_intersect("left", "right")).alias("common"),
@@ -93,13 +91,12 @@ def near_duplicates(docs: DataFrame, percent: int = 80, words: int = 5) -> DataF
     """
     spark = docs.sparkSession
     folder = new_work_dir(spark, "near-duplicates")
-    signed(docs, words).write.parquet(f"{folder}/signed")
-    rows = spark.read.parquet(f"{folder}/signed")
+    rows = stored(signed(docs, words), f"{folder}/signed")
     classes = (rows.where("set_key is not null").groupBy("set_key")
                .agg(F.min("doc_id").alias("first_id"), F.first("bands").alias("bands")))
-    candidate_pairs(classes.where("first_id is not null")
-                    .select(F.col("first_id").alias("doc_id"), "bands")).write.parquet(f"{folder}/pairs")
-    found = links(docs, spark.read.parquet(f"{folder}/pairs"), percent, words)
+    pairs = stored(candidate_pairs(classes.where("first_id is not null").select(
+        F.col("first_id").alias("doc_id"), "bands")), f"{folder}/pairs")
+    found = links(docs, pairs, percent, words)
     labels = smallest_reachable(found)
     reached = (classes.select("set_key", "first_id")
                .join(labels.withColumnRenamed("node", "first_id"), "first_id", "left")

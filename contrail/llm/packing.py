@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from ..session import new_work_dir
 from ..sources.tables import read_table
+from .shared import stored
 from .token_ids import WordEncoder, vocabulary
 
 #: Ids in one sequence.
@@ -161,10 +162,8 @@ def packed(docs: DataFrame, end_id: int = 1, tokenizer: str | None = None) -> Da
 
     Columns: doc_id, start, length, ids_crc32, doc_tokens, sequence_id, offset.
     """
-    spark = docs.sparkSession
-    stored = f"{new_work_dir(spark, 'pieces')}/rows"
-    cut(docs, end_id, tokenizer).write.parquet(stored)
-    return placed(spark.read.parquet(stored)).select(
+    pieces = stored(cut(docs, end_id, tokenizer), f"{new_work_dir(docs.sparkSession, 'pieces')}/rows")
+    return placed(pieces).select(
         "doc_id", "start", F.col("length").cast("long").alias("length"), "ids_crc32", "doc_tokens",
         "sequence_id", "offset")
 

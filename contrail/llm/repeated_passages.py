@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from ..session import new_work_dir
 from ..sources.tables import read_table
 from .run_length_index import RunLengthIndex
+from .shared import stored
 from .shingles import mixed
 
 #: Bytes of a string that may occur only once.
@@ -138,27 +139,23 @@ def repeated_spans(docs: DataFrame, anchor_blocks: int = ANCHOR_BLOCKS,
     spark = docs.sparkSession
     folder = new_work_dir(spark, "repeated-passages")
     texts = docs.select("text", F.xxhash64("text").alias("text_key")).where(F.octet_length("text") >= LENGTH)
-    texts.mapInArrow(_blocks, "text_key long, start int, stop int, anchor long, inner boolean, "
-                              "block long").write.parquet(f"{folder}/blocks")
-    blocks = spark.read.parquet(f"{folder}/blocks")
-    distinct = blocks.groupBy("anchor", "block").agg(
+    blocks = stored(texts.mapInArrow(
+        _blocks, "text_key long, start int, stop int, anchor long, inner boolean, block long"),
+        f"{folder}/blocks")
+    distinct = stored(blocks.groupBy("anchor", "block").agg(
         F.count(F.lit(1)).alias("uses"), F.max("inner").alias("inner"),
-        F.min(F.struct("text_key", "start", "stop")).alias("place"))
-    distinct.write.parquet(f"{folder}/distinct")
-    distinct = spark.read.parquet(f"{folder}/distinct")
+        F.min(F.struct("text_key", "start", "stop")).alias("place")), f"{folder}/distinct")
     # An index is needed where an anchor has different blocks, or one that may repeat itself.
     # If each of them occurs twice there is nothing left to find.
-    anchors = (distinct.groupBy("anchor").agg(
+    anchors = stored(distinct.groupBy("anchor").agg(
         F.count(F.lit(1)).alias("n"), F.max("inner").alias("inner"), F.min("uses").alias("fewest"))
         .where("(n > 1 or inner) and fewest = 1")
-        .select("anchor", (F.col("n") > anchor_blocks).alias("hot")))
-    wanted = (distinct.join(anchors, "anchor").select(
+        .select("anchor", (F.col("n") > anchor_blocks).alias("hot")), f"{folder}/anchors")
+    wanted = stored(distinct.join(anchors, "anchor").select(
         "place.text_key", F.struct("anchor", "block", "hot", "place.start", "place.stop").alias("w"))
-        .groupBy("text_key").agg(F.collect_list("w").alias("wanted")))
-    (texts.join(wanted, "text_key").select("text", "wanted")
-     .mapInArrow(_texts_of_blocks, "anchor long, block long, hot boolean, bytes binary")
-     .write.parquet(f"{folder}/texts"))
-    sent = spark.read.parquet(f"{folder}/texts")
+        .groupBy("text_key").agg(F.collect_list("w").alias("wanted")), f"{folder}/wanted")
+    sent = stored(texts.join(wanted, "text_key").select("text", "wanted").mapInArrow(
+        _texts_of_blocks, "anchor long, block long, hot boolean, bytes binary"), f"{folder}/texts")
     size = sent.where("not hot").agg(F.sum(F.octet_length("bytes"))).first()[0] or 0
     shard = F.pmod(F.xxhash64("anchor"), F.lit(1 + size // index_bytes))
     found = (sent.where("not hot").withColumn("shard", shard).groupBy("shard")
@@ -171,11 +168,12 @@ def repeated_spans(docs: DataFrame, anchor_blocks: int = ANCHOR_BLOCKS,
     whole = distinct.where("uses > 1").select(
         "anchor", "block", F.lit(0).alias("from"), (F.col("place.stop") - F.col("place.start")
                                                     + LENGTH - 1).alias("to"))
-    parts = found.union(counted).union(whole)
-    return (blocks.join(parts, ["anchor", "block"])
-            .select("text_key", (F.col("start") + F.col("from")).alias("from"),
-                    (F.col("start") + F.col("to")).alias("to")).distinct()
-            .groupBy("text_key").agg(F.collect_list(F.struct("from", "to")).alias("spans")))
+    parts = stored(found.union(counted).union(whole), f"{folder}/parts")
+    return stored(blocks.join(parts, ["anchor", "block"])
+                  .select("text_key", (F.col("start") + F.col("from")).alias("from"),
+                          (F.col("start") + F.col("to")).alias("to")).distinct()
+                  .groupBy("text_key").agg(F.collect_list(F.struct("from", "to")).alias("spans")),
+                  f"{folder}/spans")
 
 
 def kept_bytes(data: bytes, spans: list[dict]) -> tuple[bytes, int]:

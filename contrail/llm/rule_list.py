@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from ..operators.pinning import pin
 from ..session import new_work_dir
 from ..sources.tables import read_table
-from .shared import BLANKS, fold_of
+from .shared import BLANKS, fold_of, stored
 
 #: What rules may look at, each computed from the counts of one text.
 FEATURES = {
@@ -196,9 +196,8 @@ def verdict(rules: list[Rule]) -> Column:
 
 def document_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Text counts and the verdict of the learned rules for every document."""
-    stored = new_work_dir(spark, "text-statistics")
-    text_statistics(read_table(spark, tables_dir, "documents")).write.parquet(f"{stored}/rows")
-    statistics = spark.read.parquet(f"{stored}/rows")
+    statistics = stored(text_statistics(read_table(spark, tables_dir, "documents")),
+                        f"{new_work_dir(spark, 'text-statistics')}/rows")
     rules = learn_rules(statistics, read_table(spark, tables_dir, "labels"))
     return statistics.withColumns({"base_failed": base_failed(), "rule": verdict(rules)}).select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",

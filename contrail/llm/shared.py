@@ -6,7 +6,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 #: Words stand between these characters: blank, tab, line feed, vertical tab,
@@ -69,6 +69,20 @@ def map_texts(docs: DataFrame, columns: list[str], schema: str,
     return docs.select(*columns).mapInArrow(run, schema)
 
 
+def stored(df: DataFrame, path: str, compression: str = "zstd") -> DataFrame:
+    """``df`` written to ``path`` as Parquet and read again.
+
+    Spark deletes the shuffle files of a finished job once the driver's JVM has
+    collected the plan.  Asking for that here keeps only one phase's files on
+    the executors' disks at a time.
+    """
+    spark: SparkSession = df.sparkSession
+    df.write.option("compression", compression).parquet(path)
+    del df
+    spark._jvm.System.gc()
+    return spark.read.parquet(path)
+
+
 def fit_logistic(x: np.ndarray, y: np.ndarray, l2: float, pairs: np.ndarray | None = None,
                  pair_weight: float = 0.0, steps: int = 400) -> tuple[np.ndarray, float]:
     """Class-balanced logistic regression by accelerated gradient descent.

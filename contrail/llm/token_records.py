@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from ..session import new_work_dir
 from ..sources.tables import read_table
+from .shared import stored
 from .token_ids import WordEncoder, vocabulary
 
 HEADER = b"TOKREC1\n"
@@ -100,8 +101,7 @@ def write_records(docs: DataFrame, folder: str, end_id: int, tokenizer: str | No
              .select("doc_id", "text")
              .mapInArrow(write, "doc_id long, part int, file string, offset long, before long, "
                                 "n_tokens long"))
-    index.write.parquet(f"{folder}/index")
-    return spark.read.parquet(f"{folder}/index")
+    return stored(index, f"{folder}/index")
 
 
 def _qualified(spark: SparkSession, path: str) -> str:
