@@ -53,7 +53,7 @@ def chunks(docs: DataFrame) -> DataFrame:
             return pa.RecordBatch.from_pydict({
                 "chunk": [number], "doc_ids": [sum((h[0] for h in held), [])],
                 "trained": [sum((h[1] for h in held), [])], "ends": [ends.astype(np.int64).tobytes()],
-                "codes": [codes.astype(np.int32).tobytes()], "words": [words.tobytes()]})
+                "codes": [_packed(codes.astype(np.int32))], "words": [_packed(words)]})
         for batch in batches:
             for start in range(0, batch.num_rows, 500):
                 part = batch.slice(start, 500)
@@ -69,6 +69,16 @@ def chunks(docs: DataFrame) -> DataFrame:
     return docs.select("doc_id", "trained", "text").mapInArrow(pack, _CHUNK)
 
 
+def _packed(values: np.ndarray) -> bytes:
+    """All first bytes, then all second bytes, and so on: sorted or small numbers compress well."""
+    return values.view(np.uint8).reshape(-1, values.itemsize).T.tobytes()
+
+
+def _unpacked(data: bytes, kind: type) -> np.ndarray:
+    planes = np.frombuffer(data, np.uint8).reshape(np.dtype(kind).itemsize, -1)
+    return np.ascontiguousarray(planes.T).view(kind).ravel()
+
+
 class _Chunk:
     """Tokens of a chunk, and the keys of its distinct words and pairs in order.
 
@@ -77,8 +87,8 @@ class _Chunk:
 
     def __init__(self, row: dict) -> None:
         self.ends = np.frombuffer(row["ends"], np.int64)
-        self.codes = np.frombuffer(row["codes"], np.int32)
-        self.words = np.frombuffer(row["words"], np.uint64)
+        self.codes = _unpacked(row["codes"], np.int32)
+        self.words = _unpacked(row["words"], np.uint64)
         end = np.searchsorted(self.words, _END)
         self.before = np.concatenate([[end], self.codes[:-1]])
         pairs = mixed(self.words * np.uint64(3))[self.before] + self.words[self.codes]
@@ -113,20 +123,20 @@ def _requests(ranges: int):
                     yield pa.RecordBatch.from_pydict({
                         "chunk": [row["chunk"]] * ranges, "part": pa.array(range(ranges), pa.int32()),
                         "pairs": [keys is chunk.pair_keys] * ranges,
-                        "keys": [keys[a:b].tobytes() for a, b in spans],
-                        "counts": [counts[a:b].tobytes() for a, b in spans]})
+                        "keys": [_packed(keys[a:b]) for a, b in spans],
+                        "counts": [_packed(counts[a:b]) for a, b in spans]})
     return send
 
 
 def _answers(table: pa.Table) -> pa.Table:
     """Corpus counts for one range of hashes, in the order in which each chunk asked."""
-    keys = [np.frombuffer(k, np.uint64) for k in table["keys"].to_pylist()]
-    counts = np.concatenate([np.frombuffer(c, np.uint32) for c in table["counts"].to_pylist()])
+    keys = [_unpacked(k, np.uint64) for k in table["keys"].to_pylist()]
+    counts = np.concatenate([_unpacked(c, np.uint32) for c in table["counts"].to_pylist()])
     distinct, place = np.unique(np.concatenate(keys), return_inverse=True)
     total = np.bincount(place, counts, len(distinct)).astype(np.uint64)
     words = total[(distinct & _ONE) == 0]
     ends = np.cumsum([len(k) for k in keys])
-    answers = [a.tobytes() for a in np.split(total[place].astype(np.uint32), ends[:-1])]
+    answers = [_packed(a) for a in np.split(total[place].astype(np.uint32), ends[:-1])]
     first = [1] + [0] * (len(keys) - 1)
     return pa.table({
         "chunk": table["chunk"], "part": table["part"], "pairs": table["pairs"], "counts": answers,
@@ -177,7 +187,7 @@ def scored(docs: DataFrame, chunk_bytes: int = 12_000_000) -> DataFrame:
         for batch in batches:
             for row in batch.to_pylist():
                 chunk = _Chunk(row)
-                words, pairs = (np.concatenate([np.frombuffer(a["counts"], np.uint32) for a in sorted(
+                words, pairs = (np.concatenate([_unpacked(a["counts"], np.uint32) for a in sorted(
                     (a for a in row["answers"] if a["pairs"] == kind), key=lambda a: a["part"])])
                     for kind in (False, True))
                 model = BackoffAutomaton(chunk, words, pairs, tokens, types)

@@ -24,13 +24,13 @@ from .shared import BLANKS, fold_of, stored
 
 #: What rules may look at, each computed from the counts of one text.
 FEATURES = {
-    "n_words": F.col("n_words").cast("double"),
-    "word_length": F.col("word_chars") / F.greatest("n_words", F.lit(1)),
-    "symbols_per_word": F.col("n_symbols") / F.greatest("n_words", F.lit(1)),
-    "repeated_share": F.col("n_repeat_words") / F.greatest("n_words", F.lit(1)),
-    "dup_lines": F.col("n_dup_lines").cast("double"),
-    "capital_share": F.col("n_capitals") / F.greatest("word_chars", F.lit(1)),
-    "marks_per_word": F.col("n_marks") / F.greatest("n_words", F.lit(1)),
+    "n_words": "cast(n_words as double)",
+    "word_length": "word_chars / greatest(n_words, 1)",
+    "symbols_per_word": "n_symbols / greatest(n_words, 1)",
+    "repeated_share": "n_repeat_words / greatest(n_words, 1)",
+    "dup_lines": "cast(n_dup_lines as double)",
+    "capital_share": "n_capitals / greatest(word_chars, 1)",
+    "marks_per_word": "n_marks / greatest(n_words, 1)",
 }
 
 
@@ -42,7 +42,7 @@ class Condition:
     threshold: float
 
     def column(self) -> Column:
-        value = FEATURES[self.feature]
+        value = F.expr(FEATURES[self.feature])
         return value > self.threshold if self.above else value <= self.threshold
 
     def __str__(self) -> str:
@@ -113,7 +113,7 @@ def learn_rules(statistics: DataFrame, labels: DataFrame, bins: int = 12, max_ru
     marks = (labels.select("doc_id", F.col("quality").cast("int").alias("quality"))
              .where(F.col("quality").isin(0, 1) & (fold_of(F.col("doc_id")) != 0))
              .groupBy("doc_id").agg(F.max("quality").alias("quality")))
-    rows = (statistics.where(~base_failed()).select("doc_id", *[c.alias(n) for n, c in FEATURES.items()])
+    rows = (statistics.where(~base_failed()).select("doc_id", *[F.expr(e).alias(n) for n, e in FEATURES.items()])
             .join(marks, "doc_id")).cache()
     try:
         steps = [(i + 1) / (bins + 1) for i in range(bins)]

@@ -112,7 +112,7 @@ def _qualified(spark: SparkSession, path: str) -> str:
 
 def read_records(index: DataFrame) -> DataFrame:
     """doc_id, part, before and ids (array of long) of the records that ``index`` names."""
-    return _read(index, "ids array<long>", lambda ids: {"ids": list(ids)})
+    return _read(index, "ids array<long>", lambda ids: {"ids": ids.tolist()})
 
 
 def _read(index: DataFrame, columns: str, summary) -> DataFrame:
