@@ -22,21 +22,29 @@ def is_delete(isdelete: Column, operation: Column) -> Column:
 
 
 def newest_per_key(df: DataFrame, keys: list[str], order: list[Column],
-                   columns: list[str] | None = None) -> DataFrame:
+                   columns: list[str] | None = None, prunable: bool = False) -> DataFrame:
     """One row per key: the row with the greatest ``order`` tuple.
 
+    With ``prunable`` every column has an aggregate of its own.  All of them see
+    the same rows in the same order and so choose the same one, and a later
+    projection drops what it does not need from the scan on.
+
     Struct comparison puts NULL fields first, so NULL order values count as
     oldest.  Exact ties resolve to any one of the tied rows.
     """
     columns = columns or [c for c in df.columns if c not in keys]
-    payload = F.struct(*[F.col(c) for c in columns])
     key_order = F.struct(*order)
+    if prunable:
+        # The value sits in a struct, so that a NULL is taken like any other value.
+        return df.groupBy(*keys).agg(*[
+            F.max_by(F.struct(F.col(c).alias("v")), key_order)["v"].alias(c) for c in columns])
+    payload = F.struct(*[F.col(c) for c in columns])
     return (df.groupBy(*keys)
             .agg(F.max_by(payload, key_order).alias("__row"))
             .select(*keys, "__row.*"))
 
 
-def latest_changes(raw: DataFrame, keep_deleted: bool = False) -> DataFrame:
+def latest_changes(raw: DataFrame, keep_deleted: bool = False, prunable: bool = False) -> DataFrame:
     """Newest change per non-NULL ``id`` by (event_time, ingestion_time).
 
     Ids whose newest change is a delete are removed unless ``keep_deleted``;
@@ -45,7 +53,7 @@ def latest_changes(raw: DataFrame, keep_deleted: bool = False) -> DataFrame:
     cols = [c for c in LATEST_NAMES if c != "id"] + ["isDelete"]
     newest = newest_per_key(
         raw.where(F.col("id").isNotNull()), ["id"],
-        [F.col("event_time"), F.col("ingestion_time")], cols)
+        [F.col("event_time"), F.col("ingestion_time")], cols, prunable)
     if not keep_deleted:
         newest = newest.where(~is_delete(F.col("isDelete"), F.col("operation")))
     return newest

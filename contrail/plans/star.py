@@ -33,7 +33,7 @@ def cdc_latest(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def live_flights(spark: SparkSession, tables_dir: str, keep_id: bool = False) -> DataFrame:
     """Staged rows of the live flights (one per id)."""
-    live = changes.latest_changes(raw_flights(spark, tables_dir))
+    live = changes.latest_changes(raw_flights(spark, tables_dir), prunable=True)
     return staging.stage_flights(live, keep_id=keep_id)
 
 

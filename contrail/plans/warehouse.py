@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from ..operators import changes, dimensions, facts, quality, staging
 from ..schemas import FACT_NAMES, LANDED_SCHEMA, RAW_TABLE_SCHEMA
 from ..session import new_work_dir
+from ..sources.messages import ANY_AGE
 from ..sources import files
 from ..sources.keyed_table import KeyedTable
 
@@ -59,7 +60,7 @@ def copy_new_files(spark: SparkSession, landing_dir: str, raw_path: str, checkpo
     checkpoint records each copied file, so a file is copied once ever.
     """
     stream = (spark.readStream.format("parquet").schema(LANDED_SCHEMA)
-              .option("pathGlobFilter", glob).load(landing_dir))
+              .option("pathGlobFilter", glob).option("maxFileAge", ANY_AGE).load(landing_dir))
     query = (to_raw_types(stream).writeStream.format("parquet")
              .option("path", raw_path).option("checkpointLocation", checkpoint)
              .trigger(availableNow=True).start())

@@ -14,6 +14,9 @@ from pyspark.sql import DataFrame, SparkSession
 from ..schemas import MESSAGE_SCHEMA
 from .tables import read_table
 
+#: File streams skip files a week older than the newest one unless told otherwise.
+ANY_AGE = "36500d"
+
 
 def read_messages(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """A message table (key, value, topic, partition, offset, timestamp, timestampType)."""
@@ -24,7 +27,7 @@ def stream_message_files(spark: SparkSession, folder: str, glob: str = "*.parque
                          max_files_per_trigger: int | None = None) -> DataFrame:
     """Parquet files of messages arriving in ``folder`` as a stream (oldest first)."""
     reader = (spark.readStream.format("parquet").schema(MESSAGE_SCHEMA)
-              .option("pathGlobFilter", glob))
+              .option("pathGlobFilter", glob).option("maxFileAge", ANY_AGE))
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.load(folder)

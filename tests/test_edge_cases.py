@@ -112,12 +112,30 @@ def test_staging_keeps_blanks_and_unicode_case(spark):
 def test_distributed_numbering_is_dense_and_ordered(spark):
     from contrail.operators.sequence import assign_sequence
     df = spark.range(0, 30000, 1, 7).select((F.col("id") * 7919 % 30011).alias("k"))
-    first = assign_sequence(df, [F.col("k")], name="pos", small_rows=0)
+    first = assign_sequence(df, [F.col("k")], name="pos")
     rows = sorted((r.k, r.pos) for r in first.collect())
     assert [p for _, p in rows] == list(range(1, 30001))
     # Numbering a filtered, already numbered input, starting after 100.
     second = assign_sequence(first.where(F.col("pos") % 3 == 0), [F.col("k")], name="id",
-                             start=101, small_rows=0)
+                             start=101)
     got = sorted((r.k, r.id) for r in second.collect())
     assert [i for _, i in got] == list(range(101, 101 + len(got)))
     assert [k for k, _ in got] == sorted(k for k, p in rows if p % 3 == 0)
+
+
+def test_long_quoted_field_and_single_rounding(spark):
+    from contrail.operators.csv_records import _convert, records
+    from pyspark.sql import types as T
+    long = "x" * 1_000_000
+    line = spark.createDataFrame([("f", 2, f'a,"{long}",b\r\r')], "file_name string, line_no long, line string")
+    fields = records(line).first().fields
+    assert [len(f) for f in fields] == [1, 1_000_000, 2] and fields[2] == "b\r"
+    numbers = spark.createDataFrame([("0.49999999999",), ("0.5",), ("-1.5",), ("12",)], "t string")
+    assert [r[0] for r in numbers.select(_convert(F.col("t"), T.IntegerType(), "n")).collect()] == [0, 1, -2, 12]
+
+
+def test_dashboards_read_only_the_columns_they_need(spark):
+    from contrail.plans import dashboards
+    from helpers import sf_dir
+    plan = dashboards.delay_kpis(spark, sf_dir("0.001"))._jdf.queryExecution().executedPlan().toString()
+    assert "arr_delay" in plan and "taxi_out" not in plan and "dest_city_name" not in plan

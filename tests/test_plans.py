@@ -10,7 +10,7 @@ def _plan(df) -> str:
 
 def test_fact_joins_are_broadcast(spark):
     plan = _plan(star.fact_flights(spark, sf_dir("0.01")))
-    assert plan.count("BroadcastHashJoin") == 10
+    assert plan.count("BroadcastHashJoin") == 13  # ten lookups, and the offsets that number three dimensions
     assert "SortMergeJoin" not in plan
 
 
