@@ -50,8 +50,8 @@ def signed(docs: DataFrame, words: int = 3) -> DataFrame:
         sign, "doc_id long, n_shingles long, set_key binary, bands array<long>")
 
 
-def candidate_pairs(classes: DataFrame, leaders: int = 4) -> DataFrame:
-    """Pairs (a: leader, b: member) to compare, from doc_id and bands of each class."""
+def leader_pairs(classes: DataFrame, leaders: int = 4) -> DataFrame:
+    """Pairs (a, b) of each bucket's leaders with its members, from doc_id and bands of each class."""
     members = classes.select(F.col("doc_id").alias("b"), F.explode("bands").alias("band"))
     shared = members.groupBy("band").agg(F.count(F.lit(1)).alias("size")).where("size > 1")
     met = members.join(shared, "band")
@@ -63,19 +63,61 @@ def candidate_pairs(classes: DataFrame, leaders: int = 4) -> DataFrame:
         F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
 
-def links(docs: DataFrame, pairs: DataFrame, percent: int, words: int = 3) -> DataFrame:
-    """The pairs whose full sets have a Jaccard similarity of at least ``percent`` per cent."""
+def full_sets(docs: DataFrame, wanted: DataFrame, words: int, path: str) -> DataFrame:
+    """doc_id, set_key and elements (the whole shingle set) of the wanted doc_ids, stored at ``path``."""
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = [s.view("int64") for s in shingle_sets(batch["text"], words)]
-            yield pa.RecordBatch.from_arrays(
-                [batch["doc_id"], pa.array(found, pa.list_(pa.int64()))], ["doc_id", "elements"])
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    full = (docs.select("doc_id", "text").join(wanted, "doc_id", "left_semi")
-            .mapInArrow(sets, "doc_id long, elements array<long>"))
-    full = stored(full, f"{new_work_dir(docs.sparkSession, 'shingles')}/rows")
-    both = (pairs.join(full.select(F.col("doc_id").alias("a"), F.col("elements").alias("left")), "a")
-            .join(full.select(F.col("doc_id").alias("b"), F.col("elements").alias("right")), "b"))
+            yield pa.RecordBatch.from_pydict({
+                "doc_id": batch["doc_id"], "set_key": pa.array(map(_set_key, found), pa.binary()),
+                "elements": pa.array(found, pa.list_(pa.int64()))})
+    return stored(docs.select("doc_id", "text").join(wanted, "doc_id", "left_semi")
+                  .mapInArrow(sets, "doc_id long, set_key binary, elements array<long>"), path)
+
+
+def unsettled(classes: DataFrame, labels: DataFrame) -> DataFrame:
+    """doc_id and label (component) of the classes in buckets that hold more than one component."""
+    members = (classes.join(labels.withColumnRenamed("node", "doc_id"), "doc_id", "left")
+               .select("doc_id", F.coalesce("label", "doc_id").alias("label"), F.explode("bands").alias("band")))
+    mixed = members.groupBy("band").agg(F.min("label").alias("low"), F.max("label").alias("high")) \
+        .where("low < high")
+    return members.join(mixed, "band", "left_semi").select("doc_id", "label").distinct()
+
+
+def crossing_pairs(sets: DataFrame, labels: DataFrame, percent: int) -> DataFrame:
+    """Every pair (a, b) of different components that can still be linked, by an exact prefix filter.
+
+    ``sets`` is the result of :func:`full_sets`, ``labels`` has doc_id and
+    label.  With the elements of all sets in one order, rarest first, two
+    linked sets share one of the first few, and enough elements follow it in
+    both.  Edits of one text differ in rare elements, so few pairs pass.
+    """
+    elements = sets.select("doc_id", "set_key", F.size("elements").alias("size"),
+                           F.explode("elements").alias("element"))
+    counts = elements.groupBy("element").agg(F.count(F.lit(1)).alias("found"))
+    place = F.dense_rank().over(Window.partitionBy("doc_id", "set_key").orderBy("found", "element"))
+    first = (elements.join(counts, "element").withColumn("place", place)
+             .where((100 * (F.col("place") - 1) <= (100 - percent) * F.col("size")) & (F.col("found") > 1))
+             .join(labels, "doc_id").select("element", "doc_id", "label", "size", "place"))
+    # Of two components that share an element, one is not its largest; only those outside meet all others.
+    mixed = (first.groupBy("element", "label").agg(F.count(F.lit(1)).alias("members"))
+             .groupBy("element").agg(F.max_by("label", F.struct("members", "label")).alias("largest"),
+                                     F.count(F.lit(1)).alias("components"))
+             .where("components > 1").select("element", "largest"))
+    met = first.join(mixed, "element")
+    outside = met.where("label != largest").select(
+        "element", *[F.col(c).alias(f"other_{c}") for c in ("doc_id", "label", "size", "place")])
+    common = 1 + F.least(F.expr("size - place"), F.expr("other_size - other_place"))
+    return (met.join(outside, "element").where("label != other_label")
+            .where((100 + percent) * common >= percent * F.expr("size + other_size"))
+            .select(F.least("doc_id", "other_doc_id").alias("a"), F.greatest("doc_id", "other_doc_id").alias("b"))
+            .distinct())
+
+
+def links(sets: DataFrame, pairs: DataFrame, percent: int) -> DataFrame:
+    """The pairs whose full sets have a Jaccard similarity of at least ``percent`` per cent."""
+    both = (pairs.join(sets.select(F.col("doc_id").alias("a"), F.col("elements").alias("left")), "a")
+            .join(sets.select(F.col("doc_id").alias("b"), F.col("elements").alias("right")), "b"))
     common = both.select("a", "b", F.size(F.array_intersect("left", "right")).alias("common"),
                          (F.size("left") + F.size("right")).alias("total"))
     return common.where(100 * F.col("common") >= percent * (F.col("total") - F.col("common"))) \
@@ -94,10 +136,18 @@ def near_duplicates(docs: DataFrame, percent: int = 80, words: int = 5) -> DataF
     rows = stored(signed(docs, words), f"{folder}/signed")
     classes = (rows.where("set_key is not null").groupBy("set_key")
                .agg(F.min("doc_id").alias("first_id"), F.first("bands").alias("bands")))
-    pairs = stored(candidate_pairs(classes.where("first_id is not null").select(
-        F.col("first_id").alias("doc_id"), "bands")), f"{folder}/pairs")
-    found = links(docs, pairs, percent, words)
+    nodes = classes.where("first_id is not null").select(F.col("first_id").alias("doc_id"), "bands")
+    pairs = stored(leader_pairs(nodes), f"{folder}/pairs")
+    compared = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
+    found = stored(links(full_sets(docs, compared, words, f"{folder}/compared"), pairs, percent),
+                   f"{folder}/links")
     labels = smallest_reachable(found)
+    apart = stored(unsettled(nodes, labels), f"{folder}/unsettled")
+    sets = full_sets(docs, apart, words, f"{folder}/sets")
+    rest = stored(crossing_pairs(sets, apart, percent), f"{folder}/crossing")
+    more = stored(links(sets, rest, percent), f"{folder}/more-links")
+    if not more.isEmpty():
+        labels = smallest_reachable(found.union(more))
     reached = (classes.select("set_key", "first_id")
                .join(labels.withColumnRenamed("node", "first_id"), "first_id", "left")
                .select("set_key", F.coalesce("label", "first_id").alias("label")))

@@ -120,6 +120,26 @@ def test_a_large_group_of_near_copies_is_one_component(spark):
     assert {r.component_id for r in got.collect()} == {0}
 
 
+def test_no_link_is_lost_in_a_group_of_borderline_copies(spark):
+    pick, base, copies = random.Random(5), [f"word{i}" for i in range(300)], []
+    for i in range(240):
+        words = list(copies[pick.randrange(i)] if i % 3 == 2 else base)
+        for k in pick.sample(range(300), pick.randint(6, 18)):
+            words[k] = f"edit{i}x{k}"
+        copies.append(words)
+    sets = [{tuple(w[k:k + 3]) for k in range(298)} for w in copies]
+    group = list(range(240))
+    for a in range(240):
+        for b in range(a):
+            if group[a] != group[b] and 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b]):
+                low, high = sorted((group[a], group[b]))
+                group = [low if g == high else g for g in group]
+    assert 20 < len(set(group)) < 220
+    frame = spark.createDataFrame([(i, " ".join(w)) for i, w in enumerate(copies)], "doc_id long, text string")
+    got = near_duplicates.near_duplicates(frame, percent=80, words=3).orderBy("doc_id").collect()
+    assert [r.component_id for r in got] == group
+
+
 @pytest.mark.parametrize("anchor_blocks", [20_000, 0])
 def test_repeated_spans(docs, rows, anchor_blocks):
     data = [(r[1] or "").encode() for r in rows]
