@@ -6,7 +6,7 @@ A warehouse is a folder with:
   (``availableNow``) whose checkpoint remembers copied files;
 * ``dims/<name>/``  - append-only derived dimensions with stable surrogate ids;
 * ``fact_flights/`` - the fact as a keyed table on ``id`` (upserts, deletes);
-* ``quality/``      - one recorded quality report per run.
+* ``quality/``      - one recorded quality report per run time; a rerun replaces its verdicts.
 
 Order of a run: copy new files, freshness gate, reduce changes to live
 flights, publish staging, merge dimensions, merge the fact, run the checks.
@@ -165,18 +165,15 @@ def _ensure_schemas(spark: SparkSession, root: str, names: set[str]) -> None:
 def publish_staging_view_at(spark: SparkSession, root: str, raw_path: str,
                          staging_schema: str | None = "staging",
                          default_schema: str = "default") -> tuple[str, str, str]:
-    """Register the raw table and the staging view over it.
+    """Register the staging view over the raw table's folder.
 
-    The view is SQL over the catalog's raw table, so it reads whatever the
-    raw table holds when queried instead of a frozen result.
+    The view names the folder itself, so each query lists its files anew and
+    sees what was copied since.  No table of the catalog is touched.
     """
     stg_db = schema_name(staging_schema, default_schema)
-    _ensure_schemas(spark, root, {stg_db, default_schema})
-    spark.sql(f"DROP TABLE IF EXISTS `{default_schema}`.raw_flights")
-    spark.sql(f"CREATE TABLE `{default_schema}`.raw_flights USING parquet "
-              f"LOCATION '{raw_path}'")
+    _ensure_schemas(spark, root, {stg_db})
     spark.sql(f"CREATE OR REPLACE VIEW `{stg_db}`.stg_flight_status AS "
-              + staging.staged_select_sql(f"`{default_schema}`.raw_flights"))
+              + staging.staged_select_sql(f"parquet.`{raw_path}`"))
     return (stg_db, "stg_flight_status", "view")
 
 
@@ -206,7 +203,7 @@ class Warehouse:
         self.raw_path = f"{self.root}/raw_flights"
         self.raw_checkpoint = f"{self.root}/_checkpoints/raw_copy"
         self.fact = KeyedTable(spark, f"{self.root}/fact_flights", ["id"], FACT_ORDER)
-        self.quality_path = f"{self.root}/quality"
+        self.quality = KeyedTable(spark, f"{self.root}/quality", ["run_at", "check_name"])
 
     def dim_path(self, name: str) -> str:
         return f"{self.root}/dims/{name}"
@@ -250,10 +247,9 @@ def nightly_run(spark: SparkSession, wh: Warehouse, landing_dir: str, glob: str,
     dims = merge_star(spark, wh, raw, now.date(), run_dir)
     fact = read_fact(wh.fact)
     report = star_quality_report(fact, dims).withColumn("run_at", quality.instant(now))
-    report.write.mode("append").parquet(wh.quality_path)
+    wh.quality.upsert(report)
     return {"freshness": fresh["status"], "dims": dims, "fact": fact,
-            "report": spark.read.parquet(wh.quality_path)
-            .where(F.col("run_at") == quality.instant(now))}
+            "report": wh.quality.read().where(F.col("run_at") == quality.instant(now))}
 
 
 # ---------------------------------------------------------------- jobs

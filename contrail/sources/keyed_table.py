@@ -1,16 +1,17 @@
 """A keyed table on plain Parquet with upserts and deletes (merge on read).
 
 Plain Parquet has no row-level updates, and a job must not overwrite the
-files it reads.  Each write therefore lands as one immutable folder
-``write_seq=<n>`` holding the incoming rows, each with a ``_deleted`` flag.
-Readers resolve, per key, the row with the greatest (order columns...,
-write_seq) and drop keys whose winning row is a delete.  Resolution is a
-partial aggregate (``max_by``), so a hot key is combined map-side.
+files it reads.  Each upsert is therefore one write of a :class:`WriteLog`,
+whose rows carry a ``_deleted`` flag.  Readers resolve, per key, the row with
+the greatest (order columns..., write_seq) and drop keys whose winning row is a
+delete.  Resolution is a partial aggregate (``max_by``), so a hot key is
+combined map-side.
 
-A write with an explicit ``write_id`` that is already committed is skipped,
-which makes replayed streaming batches (``foreachBatch``) idempotent.  A write
-without one takes the next sequence number, so a repeated batch is simply
-upserted again with the same values.
+After every ``compact_every`` upserts the resolved rows are written once more
+as a base, and readers start from the newest base instead of the first write.
+
+A write whose ``write_id`` is already committed is skipped, which makes
+replayed streaming batches (``foreachBatch``) idempotent.
 """
 
 from __future__ import annotations
@@ -19,61 +20,62 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators.changes import newest_per_key
-from . import files
+from .write_log import Write, WriteLog
 
 SEQ = "write_seq"
 DELETED = "_deleted"
-_PREFIX = f"{SEQ}="
+ROWS, BASE = "rows", "base"
 
 
 class KeyedTable:
     def __init__(self, spark: SparkSession, path: str, keys: list[str],
-                 order: list[str] | None = None):
-        self.spark, self.path, self.keys, self.order = spark, path.rstrip("/"), keys, order or []
-
-    def committed(self) -> list[int]:
-        seqs = []
-        for name in files.list_names(self.spark, self.path):
-            if name.startswith(_PREFIX) and files.exists(
-                    self.spark, f"{self.path}/{name}/_SUCCESS"):
-                seqs.append(int(name[len(_PREFIX):]))
-        return sorted(seqs)
+                 order: list[str] | None = None, compact_every: int = 50):
+        self.path, self.keys, self.order = path.rstrip("/"), keys, order or []
+        self.log, self.compact_every = WriteLog(spark, path), compact_every
 
-    def upsert(self, rows: DataFrame, write_id: int | None = None,
+    def upsert(self, rows: DataFrame, write_id: str | None = None,
                deleted: Column | None = None) -> int | None:
         """Append one write; returns its sequence number, or None if skipped.
 
         ``deleted`` marks rows that remove their key.  Rows with a NULL key
         part are rejected before writing.
         """
-        done = self.committed()
-        if write_id is not None and write_id in done:
+        if write_id is not None and self.log.has(write_id):
             return None
-        seq = write_id if write_id is not None else (max(done) + 1 if done else 0)
+        done = self.log.committed()
+        seq = done[-1].seq + 1 if done else 0
         key_ok = F.lit(True)
         for k in self.keys:
             key_ok = key_ok & F.col(k).isNotNull()
         if deleted is None:
             deleted = F.col(DELETED) if DELETED in rows.columns else F.lit(False)
-        (rows.where(key_ok).withColumn(DELETED, deleted.cast("boolean"))
-         .write.mode("errorifexists").parquet(f"{self.path}/{_PREFIX}{seq:012d}"))
+        self.log.append(rows.where(key_ok).withColumn(DELETED, deleted.cast("boolean"))
+                        .withColumn(SEQ, F.lit(seq).cast("long")), seq, write_id, ROWS)
+        if len(self._current_writes()) > self.compact_every:
+            self.compact()
         return seq
 
-    def read_log(self) -> DataFrame | None:
-        seqs = self.committed()
-        if not seqs:
+    def compact(self) -> None:
+        """Write the newest row of every key, deletes included, as the base for later reads."""
+        resolved = self._resolved()
+        if resolved is not None:
+            self.log.append(resolved, self.log.committed()[-1].seq + 1, kind=BASE)
+
+    def _current_writes(self) -> list[Write]:
+        done = self.log.committed()
+        bases = [i for i, w in enumerate(done) if w.kind == BASE]
+        return done[bases[-1]:] if bases else done
+
+    def _resolved(self) -> DataFrame | None:
+        rows = self.log.read(self._current_writes())
+        if rows is None:
             return None
-        paths = [f"{self.path}/{_PREFIX}{s:012d}" for s in seqs]
-        return self.spark.read.option("basePath", self.path).parquet(*paths)
+        order = [F.col(c) for c in self.order] + [F.col(SEQ)]
+        return newest_per_key(rows, self.keys, order, [c for c in rows.columns if c not in self.keys])
 
     def read(self, keep_deleted: bool = False) -> DataFrame | None:
         """Current rows: newest per key; deleted keys dropped unless ``keep_deleted``."""
-        log = self.read_log()
-        if log is None:
+        current = self._resolved()
+        if current is None:
             return None
-        order = [F.col(c) for c in self.order] + [F.col(SEQ)]
-        cols = [c for c in log.columns if c not in self.keys]
-        current = newest_per_key(log, self.keys, order, cols)
-        if not keep_deleted:
-            current = current.where(~F.col(DELETED))
-        return current.drop(SEQ) if keep_deleted else current.drop(SEQ, DELETED)
+        return current.drop(SEQ) if keep_deleted else current.where(~F.col(DELETED)).drop(SEQ, DELETED)

@@ -1,0 +1,66 @@
+"""An append-only Parquet table made of whole writes, each committed once.
+
+Every attempt to write lands in a folder of its own and counts only once its
+name stands in ``_commits``.  A failed attempt therefore never blocks the next
+one, and one listing of ``_commits`` tells which writes count.  Nothing is
+changed or removed afterwards.
+"""
+
+from __future__ import annotations
+
+import hashlib
+import uuid
+from typing import NamedTuple
+
+from pyspark.sql import DataFrame, SparkSession
+
+from . import files
+
+
+class Write(NamedTuple):
+    seq: int
+    kind: str
+    key: str
+    name: str
+
+
+def _key(write_id: str | None) -> str:
+    return hashlib.sha256(write_id.encode()).hexdigest()[:24] if write_id is not None else "any"
+
+
+class WriteLog:
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark, self.path = spark, path.rstrip("/")
+
+    def committed(self) -> list[Write]:
+        """Committed writes in order."""
+        found = []
+        for name in files.list_names(self.spark, f"{self.path}/_commits"):
+            parts = name.split("-")
+            if len(parts) == 4:
+                found.append(Write(int(parts[0]), parts[1], parts[2], name))
+        return sorted(found)
+
+    def has(self, write_id: str) -> bool:
+        return any(w.key == _key(write_id) for w in self.committed())
+
+    def append(self, rows: DataFrame, seq: int, write_id: str | None = None, kind: str = "rows",
+               **options: object) -> None:
+        """Write ``rows`` and commit them as number ``seq``; ``options`` go to the Parquet writer."""
+        name = f"{seq:012d}-{kind}-{_key(write_id)}-{uuid.uuid4().hex}"
+        rows.write.options(**options).parquet(f"{self.path}/{name}")
+        files.write_text(self.spark, f"{self.path}/_commits/{name}", "")
+
+    def read(self, writes: list[Write]) -> DataFrame | None:
+        if not writes:
+            return None
+        return self.spark.read.parquet(*[f"{self.path}/{w.name}" for w in writes])
+
+
+def batch_write_id(spark: SparkSession, checkpoint: str, batch_id: int) -> str:
+    """Names a micro-batch of one streaming query.
+
+    A restart keeps the query's identity, which its checkpoint stores; a new
+    checkpoint has a new one.
+    """
+    return f"{files.read_text(spark, checkpoint.rstrip('/') + '/metadata')}/{batch_id}"

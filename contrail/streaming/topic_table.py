@@ -2,9 +2,9 @@
 
 Writes are flushed in groups of at most 10,000 messages or 5 MB of values;
 on a broker source ``maxOffsetsPerTrigger`` and a 60-second trigger bound each
-micro-batch, and inside a batch rows are split into files that respect both
-limits.  Each micro-batch lands in its own ``batch_id=<n>`` folder, skipped
-when already committed, so a replay lands nothing twice.
+micro-batch, and inside a batch no file exceeds either limit (a single longer
+message has a file of its own).  Each micro-batch is one committed write,
+skipped when it is replayed, so nothing lands twice.
 """
 
 from __future__ import annotations
@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from ..sources import files
+from ..sources.write_log import WriteLog, batch_write_id
 
 MAX_MESSAGES = 10_000
 MAX_BYTES = 5 * 1024 * 1024
@@ -33,17 +33,20 @@ def topic_table_query(source: DataFrame, topic: str, table_path: str, checkpoint
                       trigger: dict | None = None, max_messages: int = MAX_MESSAGES,
                       max_bytes: int = MAX_BYTES) -> StreamingQuery:
     spark = source.sparkSession
+    log = WriteLog(spark, table_path)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        target = f"{table_path}/batch_id={batch_id:012d}"
-        if files.exists(spark, f"{target}/_SUCCESS"):
+        write_id = batch_write_id(spark, checkpoint, batch_id)
+        if log.has(write_id):
             return
-        stats = batch.agg(F.count(F.lit(1)).alias("n"), F.sum("__bytes").alias("b")).first()
+        stats = batch.agg(F.count(F.lit(1)).alias("n"), F.sum("__bytes").alias("b"),
+                          F.max("__bytes").alias("longest")).first()
         if not stats["n"]:
             return
-        groups = max(math.ceil(stats["n"] / max_messages), math.ceil((stats["b"] or 0) / max_bytes), 1)
-        (batch.drop("__bytes").repartition(groups, "partition", "offset")
-         .write.mode("errorifexists").parquet(target))
+        groups = max(math.ceil(stats["n"] / max_messages), math.ceil(stats["b"] / max_bytes))
+        per_file = max(1, min(max_messages, max_bytes // max(1, stats["longest"])))
+        log.append(batch.drop("__bytes").repartition(groups, "partition", "offset"), batch_id, write_id,
+                   maxRecordsPerFile=per_file)
 
     return (telemetry_rows(source, topic).writeStream.foreachBatch(write)
             .option("checkpointLocation", checkpoint)
@@ -51,5 +54,6 @@ def topic_table_query(source: DataFrame, topic: str, table_path: str, checkpoint
 
 
 def read_topic_table(spark: SparkSession, table_path: str) -> DataFrame:
-    return (spark.read.parquet(table_path)
+    log = WriteLog(spark, table_path)
+    return (log.read(log.committed())
             .select("topic", "partition", "offset", "create_time", "content"))
