@@ -182,10 +182,10 @@ def delay_percentiles_approx(stg: DataFrame, accuracy: int = 10000) -> DataFrame
                     F.col("__q")[2].cast("int").alias("p99")))
 
 
-def route_count_approx(stg: DataFrame, rsd: float = 0.01) -> DataFrame:
+def route_count_approx(stg: DataFrame, log2_buckets: int = 14) -> DataFrame:
     """Approximate distinct (origin, destination) pairs per airline and month."""
     o, d = F.col("origin_airport_code"), F.col("destination_airport_code")
-    pair = F.when(o.isNotNull() & d.isNotNull(), F.struct(o, d))
+    pair = F.concat(o, F.lit("|"), d)  # NULL if either is
     return (stg.groupBy("airline_code", F.year("flight_date").alias("year"),
                         F.month("flight_date").alias("month"))
-            .agg(F.approx_count_distinct(pair, rsd).alias("routes")))
+            .agg(F.hll_sketch_estimate(F.hll_sketch_agg(pair, F.lit(log2_buckets))).alias("routes")))
