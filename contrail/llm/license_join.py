@@ -1,12 +1,14 @@
 """License notices in documents, by an exact set-similarity join.
 
-A block (one line of a text) matches a notice template if it holds at least a
-given share of the template's distinct words.  Words are ordered by how many
-documents of the whole corpus hold them, rarest first.  A block without any of
-a template's first (rarest) words cannot reach the share, so blocks and
-templates are joined on these prefix words only; a length and a positional
-filter drop more pairs before the overlap is counted.  All of it is DataFrame
-functions.
+A text matches a notice template if some run of its words, half as long again as
+the template, holds at least a given share of the template's distinct words.
+Line breaks do not matter.  Texts are dealt to overlapping blocks of words, so
+that each such run lies whole in one block.  Words are ordered by how often the
+whole corpus uses them, rarest first.  A block without any of a template's first
+(rarest) words cannot reach the share, so blocks and templates are joined on
+these prefix words only; a length and a positional filter drop more pairs before
+the overlap is counted, and only then are the runs of a block looked at one by
+one.  All of it is DataFrame functions.
 """
 
 from __future__ import annotations
@@ -24,7 +26,7 @@ PHRASES = {
     "cc by nc": "cc-by-nc",
 }
 
-#: Customary one-line license notices and the label of each.
+#: Customary license notices and the label of each.
 TEMPLATES = {
     "permission is hereby granted free of charge to any person obtaining a copy of this software":
         "mit",
@@ -59,23 +61,31 @@ def _holds_any(text: Column, phrases: list[str]) -> Column:
     return text.rlike(f"(?i)(?<!{_LETTER})(?:{wanted})(?!{_LETTER})")
 
 
+def _run(template: str) -> int:
+    """Words among which the template's words must stand; some may come between them."""
+    size = len(template.split())
+    return size + max(2, size // 2)
+
+
 def template_prefixes(docs: DataFrame, templates: dict[str, str], share: float) -> DataFrame:
     """One row per prefix word of each template, rarest words of the corpus first.
 
-    Columns: template (number), label, tokens (all distinct words in order),
-    needed (how many of them a block must hold), place and token.  The row
-    count is bounded by the words of the templates.
+    Columns: template (number), label, run (words among which a notice must
+    stand), tokens (all distinct words in order), needed (how many of them a run
+    must hold), place and token.  The row count is bounded by the words of the
+    templates.
     """
-    rows = [(n, label, w) for n, (text, label) in enumerate(templates.items())
+    rows = [(n, label, _run(text), w) for n, (text, label) in enumerate(templates.items())
             for w in sorted(set(text.split()))]
-    tokens = docs.sparkSession.createDataFrame(rows, "template int, label string, token string")
+    tokens = docs.sparkSession.createDataFrame(
+        rows, "template int, label string, run int, token string")
     used = (docs.select(F.explode(_words(F.col("text"))).alias("token"), "doc_id")
-            .where(F.col("token").isin(sorted({w for _, _, w in rows})))
+            .where(F.col("token").isin(sorted({r[-1] for r in rows})))
             .groupBy("token").agg(F.count(F.lit(1)).alias("uses")))
     ordered = (tokens.join(used, "token", "left").na.fill(0, ["uses"])
-               .groupBy("template", "label")
+               .groupBy("template", "label", "run")
                .agg(F.sort_array(F.collect_list(F.struct("uses", "token"))).alias("ranked"))
-               .select("template", "label", F.col("ranked.token").alias("tokens"))
+               .select("template", "label", "run", F.col("ranked.token").alias("tokens"))
                .withColumn("needed", F.ceil(F.size("tokens") * F.lit(share)).cast("int")))
     return (ordered.select("*", F.posexplode("tokens").alias("place", "token"))
             .where(F.col("place") <= F.size("tokens") - F.col("needed")))
@@ -83,29 +93,38 @@ def template_prefixes(docs: DataFrame, templates: dict[str, str], share: float)
 
 def matching_blocks(docs: DataFrame, templates: dict[str, str] = TEMPLATES,
                     share: float = 0.9) -> DataFrame:
-    """Every block holding at least ``share`` of a template's distinct words.
+    """Every block with a run of words that holds ``share`` of a template's distinct words.
 
     Columns: doc_id, text_key (a hash of the text, which tells rows with one id
-    apart), template, label, containment.  Null and empty texts have no blocks.
+    apart), template, label, containment (of the best run).  A notice where two
+    blocks overlap counts in both.  Null and empty texts have no blocks.
     """
     prefixes = template_prefixes(docs, templates, share)
     rows = prefixes.collect()
     index = docs.sparkSession.createDataFrame(rows, prefixes.schema)
-    blocks = (docs.select("doc_id", F.xxhash64("text").alias("text_key"),
-                          F.explode(F.split("text", "\n")).alias("block"))
-              .where(_holds_any(F.col("block"), sorted({r.token for r in rows}))))
-    words = pin(blocks, words=F.array_distinct(_words(F.col("block")))).drop("block")
-    pairs = (words.select("*", F.explode("words").alias("token"))
+    rare = sorted({r.token for r in rows})
+    longest = max((r.run for r in rows), default=1)
+    step = 2 * longest
+    texts = pin(docs.where(_holds_any(F.col("text"), rare))
+                .select("doc_id", "text", F.xxhash64("text").alias("text_key")),
+                all_words=_words(F.col("text")))
+    blocks = texts.select("doc_id", "text_key", F.explode(F.transform(
+        F.sequence(F.lit(0), F.floor(F.size("all_words") / step).cast("int")),
+        lambda n: F.slice("all_words", n * step + 1, step + longest - 1))).alias("words"))
+    shared = F.array_intersect("words", F.array(*map(F.lit, rare)).cast("array<string>"))
+    pairs = (blocks.select("*", F.explode(shared).alias("token"))
              .join(F.broadcast(index), "token")
              .where(F.size("words") >= F.col("needed"))
              # One pair per block and template: the one of the first shared word.  From
              # there on, enough of the template must be left.
              .where(~F.arrays_overlap("words", F.slice("tokens", F.lit(1), F.col("place"))))
-             .where(F.size("tokens") - F.col("place") >= F.col("needed")))
-    overlap = F.size(F.array_intersect("tokens", "words"))
-    return (pairs.where(overlap >= F.col("needed"))
+             .where(F.size("tokens") - F.col("place") >= F.col("needed"))
+             .where(F.size(F.array_intersect("tokens", "words")) >= F.col("needed")))
+    held = F.transform("words", lambda word, at: F.size(
+        F.array_intersect("tokens", F.slice("words", at + 1, F.col("run")))))
+    return (pin(pairs, overlap=F.array_max(held)).where(F.col("overlap") >= F.col("needed"))
             .select("doc_id", "text_key", "template", "label",
-                    (overlap / F.size("tokens")).alias("containment")))
+                    (F.col("overlap") / F.size("tokens")).alias("containment")))
 
 
 def _places(parts: list[str], label: str) -> Column:

@@ -280,6 +280,23 @@ def test_benchmark_matches(spark, docs, rows):
     assert {r.doc_id for r in docs.collect()} - {r.doc_id for r in cleaned.collect()} == {3, 4}
 
 
+def test_license_notices_do_not_depend_on_line_breaks(spark):
+    # Customary notices in made-up texts.
+    mit = ("Permission is hereby granted, free of charge, to any person obtaining a copy\n"
+           "of this software and associated documentation files")
+    bsd = ("# Redistribution and use in source and binary forms, with or without\n"
+           "# modification, are permitted provided that")
+    gpl = ("This program is free software: you can redistribute it and/or modify\n"
+           "it under the terms of the GNU General Public License as published by")
+    apart = " ".join(["all", *["x"] * 9, "rights", *["y"] * 9, "reserved"])
+    texts = [mit, bsd, gpl, apart, apart.replace(" ", "\n"), "All\nrights\nreserved."]
+    texts += ["word " * n + mit + " word" * 70 for n in range(0, 180, 7)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {(r.doc_id, r.label) for r in license_join.matching_blocks(docs).collect()}
+    assert got == {(0, "mit"), (1, "bsd"), (2, "gpl"), (5, "proprietary"),
+                   *((i, "mit") for i in range(6, len(texts)))}
+
+
 def test_license_places_and_notices(docs, rows):
     wanted = []
     for row in rows:
