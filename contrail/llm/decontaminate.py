@@ -25,6 +25,7 @@ WINDOW = 10
 AUTOMATON_WORDS = 500_000
 
 _SPANS = "array<struct<start:long,stop:long>>"
+_SPAN_LIST = pa.list_(pa.struct([("start", pa.int64()), ("stop", pa.int64())]))
 
 
 class SuffixAutomaton:
@@ -170,8 +171,6 @@ def benchmark_matches(docs: DataFrame, indexes: list[Broadcast]) -> DataFrame:
 
 
 def _streamed(index: Broadcast, last: bool):
-    span = pa.list_(pa.struct([("start", pa.int64()), ("stop", pa.int64())]))
-
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             counts, spans, items = [], [], []
@@ -179,19 +178,25 @@ def _streamed(index: Broadcast, last: bool):
             for text, old_spans, old_items in earlier:
                 words = letter_words(text.as_py())
                 new, ids = index.value.matches(words)
-                if len(old_spans):
-                    new = merged([(s["start"], s["stop"]) for s in old_spans.as_py()] + new)
+                new = _with_earlier(new, old_spans)
                 counts.append(len(words))
                 spans.append([{"start": a, "stop": b} for a, b in new])
                 items.append(sorted({i for i in ids if i is not None} | set(old_items.as_py() or ())))
             text = pa.nulls(batch.num_rows, pa.string()) if last else batch["text"]
             yield pa.RecordBatch.from_arrays(
-                [batch["doc_id"], text, pa.array(counts, pa.int64()), pa.array(spans, span),
+                [batch["doc_id"], text, pa.array(counts, pa.int64()), pa.array(spans, _SPAN_LIST),
                  pa.array(items, pa.list_(pa.string()))],
                 ["doc_id", "text", "n_words", "spans", "items"])
     return run
 
 
+def _with_earlier(spans: list[tuple[int, int]], earlier: pa.ListScalar) -> list[tuple[int, int]]:
+    """``spans`` merged with those that other automata found in the same text."""
+    if not len(earlier):
+        return spans
+    return merged([(s["start"], s["stop"]) for s in earlier.as_py()] + spans)
+
+
 def merged(spans: list[tuple[int, int]]) -> list[tuple[int, int]]:
     """Overlapping or touching spans joined, in order."""
     out: list[tuple[int, int]] = []
@@ -214,22 +219,39 @@ def decontaminated(docs: DataFrame, indexes: list[Broadcast],
     whole.  All columns stay; ``n_chars``, where there is one, follows the text.
     """
     names = docs.columns
+    found = docs.select("*", F.array().cast(_SPANS).alias("benchmark_spans"))
+    marked = found.schema
 
-    def run(index: Broadcast):
-        def clean(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def mark(index: Broadcast):
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                *columns, earlier = batch.columns
+                spans = [_with_earlier(index.value.matches(letter_words(text))[0], old)
+                         for text, old in zip(batch["text"].to_pylist(), earlier)]
+                spans = [[{"start": a, "stop": b} for a, b in s] for s in spans]
+                yield pa.RecordBatch.from_arrays(
+                    [*columns, pa.array(spans, _SPAN_LIST)], marked.names)
+        return run
+
+    def clean(index: Broadcast):
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 texts, keep = [], []
-                for text in batch["text"].to_pylist():
+                for text, old in zip(batch["text"].to_pylist(), batch.columns[-1]):
                     words = letter_words(text)
-                    spans, _ = index.value.matches(words)
+                    spans = _with_earlier(index.value.matches(words)[0], old)
                     share = sum(b - a for a, b in spans) / max(1, len(words))
                     keep.append(share <= max_share)
                     texts.append(_without(text, spans) if spans and keep[-1] else text)
-                columns = [pa.array(texts, pa.string()) if n == "text" else batch[n] for n in names]
+                columns = [pa.array(texts, pa.string()) if n == "text" else c
+                           for n, c in zip(names, batch.columns)]
                 yield pa.RecordBatch.from_arrays(columns, names).filter(pa.array(keep, pa.bool_()))
-        return clean
-    for index in indexes:
-        docs = docs.mapInArrow(run(index), docs.schema)
+        return run
+    # All automata read the whole text; it is cut once, by what they found together.
+    *others, last = indexes
+    for index in others:
+        found = found.mapInArrow(mark(index), marked)
+    docs = found.mapInArrow(clean(last), docs.schema)
     return docs.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in names else docs
 
 

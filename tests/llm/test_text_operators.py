@@ -280,6 +280,21 @@ def test_benchmark_matches(spark, docs, rows):
     assert {r.doc_id for r in docs.collect()} - {r.doc_id for r in cleaned.collect()} == {3, 4}
 
 
+def test_benchmark_text_is_cut_alike_by_one_automaton_or_several(spark):
+    w = [f"w{i}" for i in range(60)]
+    items = spark.createDataFrame([(1, " ".join(w[:10])), (2, " ".join(w[5:15])), (3, " ".join(w[40:52]))],
+                                  "item_id long, text string")
+    docs = spark.createDataFrame(
+        [(1, " ".join(["before", *w[:15], *["after"] * 20])),
+         (2, " ".join([*w[:10], *["between"] * 12, *w[40:52]])), (3, "clean"), (4, None)],
+        "doc_id long, text string")
+    several = [a for n in (1, 2, 3) for a in decontaminate.automata(items.where(f"item_id = {n}"))]
+    for indexes in (decontaminate.automata(items), several):
+        got = {r.doc_id: r.text for r in decontaminate.decontaminated(docs, indexes).collect()}
+        assert {i: (t or "").split() for i, t in got.items()} == {
+            1: ["before", *["after"] * 20], 3: ["clean"], 4: []}
+
+
 def test_license_notices_do_not_depend_on_line_breaks(spark):
     # Customary notices in made-up texts.
     mit = ("Permission is hereby granted, free of charge, to any person obtaining a copy\n"
