@@ -12,6 +12,7 @@ counts of labelled rows per combination of quantile bins.
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -57,13 +58,20 @@ def _count(characters: str) -> Column:
     return F.length(F.regexp_replace("special", f"[^{characters}]+", "")).cast("long")
 
 
+def _with_equal_neighbour(ordered: str, equal: Callable[[Column, Column], Column]) -> Column:
+    """The items of the array column ``ordered`` that equal the one before or after them."""
+    return F.filter(ordered, lambda item, i: F.coalesce(equal(item, F.get(ordered, i - 1)), F.lit(False))
+                    | F.coalesce(equal(item, F.get(ordered, i + 1)), F.lit(False)))
+
+
 def text_statistics(docs: DataFrame) -> DataFrame:
     """Counts of each text: one row per row of ``docs``; a null text has no words.
 
     Words stand between blanks.  ``n_repeat_words`` counts the words inside
     three-word windows that occur twice or more in the text.  Equal windows are
     found by sorting: each window is one long, its hash above and its position
-    below, with as few position bits as the text needs.
+    below, with as few position bits as the text needs.  The few windows that
+    agree in what is left of the hash are sorted again by the whole hash.
     """
     text = F.coalesce("text", F.lit(""))
     lines = F.filter(F.split(text, "\n", -1), lambda line: line.rlike(f"[^{BLANKS}]"))
@@ -79,21 +87,21 @@ def text_statistics(docs: DataFrame) -> DataFrame:
         (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long").alias("n_dup_lines"))
     room = counted.withColumn(
         "room", F.pow(F.lit(2.0), F.ceil(F.log2(F.col("n_words") + 1))).cast("long"))
+
+    def hashed(i: Column) -> Column:
+        return F.xxhash64(F.get("words", i - 1), F.get("words", i), F.get("words", i + 1))
     windows = F.when(F.col("n_words") >= 3, F.transform(
         F.sequence(F.lit(1), F.greatest(F.col("n_words") - 2, F.lit(1)).cast("int")),
-        lambda i: F.xxhash64(F.get("words", i - 1), F.get("words", i), F.get("words", i + 1))
-        .bitwiseAND(-F.col("room")).bitwiseOR(i.cast("long"))))
+        lambda i: hashed(i).bitwiseAND(-F.col("room")).bitwiseOR(i.cast("long"))))
     ordered = pin(room, windows=F.coalesce(F.sort_array(windows), F.array().cast("array<bigint>")))
-    ordered = ordered.drop("words")
-
-    def repeated(window: Column, i: Column) -> Column:
-        same = [F.get("windows", j).bitwiseXOR(window).bitwiseAND(-F.col("room")) == 0
-                for j in (i - 1, i + 1)]
-        return F.coalesce(same[0], F.lit(False)) | F.coalesce(same[1], F.lit(False))
-    starts = F.transform(F.filter("windows", repeated),
-                         lambda w: w.bitwiseAND(F.col("room") - 1))
+    alike = _with_equal_neighbour(
+        "windows", lambda a, b: a.bitwiseXOR(b).bitwiseAND(-F.col("room")) == 0)
+    places = F.transform(alike, lambda w: w.bitwiseAND(F.col("room") - 1).cast("int"))
+    checked = pin(ordered, alike=F.sort_array(F.transform(
+        places, lambda p: F.struct(hashed(p).alias("hash"), p.alias("place"))))).drop("words", "windows")
+    starts = _with_equal_neighbour("alike", lambda a, b: a["hash"] == b["hash"])["place"]
     inside = F.array_distinct(F.flatten(F.transform(starts, lambda p: F.array(p, p + 1, p + 2))))
-    return ordered.withColumn("n_repeat_words", F.size(inside).cast("long")).drop("windows", "room")
+    return checked.withColumn("n_repeat_words", F.size(inside).cast("long")).drop("alike", "room")
 
 
 def base_failed() -> Column:

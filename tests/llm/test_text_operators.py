@@ -81,6 +81,12 @@ def test_text_statistics(docs, rows, empty):
     assert rule_list.text_statistics(empty).count() == 0
 
 
+def test_different_windows_of_a_long_text_are_not_repeats(spark):
+    text = "array_join(transform(sequence(1, 4194304), i -> cast(i as string)), ' ')"
+    docs = spark.range(1).selectExpr("id doc_id", f"{text} text")
+    assert rule_list.text_statistics(docs).first().n_repeat_words == 0
+
+
 def test_rules_find_a_planted_threshold(spark):
     texts = [(i, ("good plain words here " if i % 3 else "bad# words& here$ now ") + " ".join(
         f"w{i}x{k}" for k in range(60))) for i in range(600)]
