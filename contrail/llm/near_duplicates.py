@@ -64,14 +64,17 @@ def leader_pairs(classes: DataFrame, leaders: int = 4) -> DataFrame:
 
 
 def full_sets(docs: DataFrame, wanted: DataFrame, words: int, path: str) -> DataFrame:
-    """doc_id, set_key and elements (the whole shingle set) of the wanted doc_ids, stored at ``path``."""
+    """doc_id, set_key and elements (the whole shingle set) of the wanted doc_ids, stored at ``path``.
+
+    A repeated row gives one set, so that it is compared once.
+    """
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = [s.view("int64") for s in shingle_sets(batch["text"], words)]
             yield pa.RecordBatch.from_pydict({
                 "doc_id": batch["doc_id"], "set_key": pa.array(map(_set_key, found), pa.binary()),
                 "elements": pa.array(found, pa.list_(pa.int64()))})
-    return stored(docs.select("doc_id", "text").join(wanted, "doc_id", "left_semi")
+    return stored(docs.select("doc_id", "text").join(wanted, "doc_id", "left_semi").distinct()
                   .mapInArrow(sets, "doc_id long, set_key binary, elements array<long>"), path)
 
 

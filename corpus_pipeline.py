@@ -23,12 +23,19 @@ def good_quality(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataF
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """One document of each group of near duplicates; a repeated row stays once."""
-    groups = near_duplicates.near_duplicates(docs)
-    kept = groups.where("kept").select(F.col("doc_id").alias("kept_id"))
-    once = [F.xxhash64("text").alias("text_key"), *[F.col(f"`{n}`") for n in docs.columns]]
-    return (docs.join(kept, docs.doc_id.eqNullSafe(kept.kept_id), "left_semi").select(*once)
-            .dropDuplicates(["doc_id", "text_key"]).drop("text_key"))
+    """One document of each group of near duplicates, the one with the smallest doc_id.
+
+    Rows may lack a doc_id or share one, so a hash of id and text stands in for
+    the id in the search.  A repeated row stays once.
+    """
+    keyed = docs.select("*", F.xxhash64("doc_id", "text").alias("__row_key"))
+    groups = near_duplicates.near_duplicates(keyed.select(F.col("__row_key").alias("doc_id"), "text"))
+    members = groups.select(F.col("doc_id").alias("__row_key"), "component_id").distinct()
+    first = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "__row_key")
+    kept = (keyed.select("doc_id", "__row_key").join(members, "__row_key")
+            .groupBy("component_id").agg(F.min(first).alias("first")).select("first.__row_key"))
+    return (keyed.join(kept, "__row_key", "left_semi").dropDuplicates(["__row_key"])
+            .drop("__row_key"))
 
 
 def no_repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

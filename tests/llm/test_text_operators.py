@@ -14,6 +14,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+import corpus_pipeline
 from contrail.llm import (
     compression_quality, decontaminate, language_model, license_join, near_duplicates, packing,
     repeated_passages, rule_list, token_records, toxicity)
@@ -119,6 +120,16 @@ def test_near_duplicates(docs, rows, empty):
     assert near_duplicates.near_duplicates(empty).count() == 0
 
 
+def test_one_of_each_group_stays_where_ids_are_missing_or_shared(spark):
+    words = [f"word{i}" for i in range(300)]
+    base, near, other = (" ".join(w) for w in (words, [*words[:-1], "edit"], words[::-1]))
+    docs = spark.createDataFrame(
+        [(7, base), (None, near), (None, near), (None, other), (None, other + " more"), (8, "alone"),
+         (8, near), (9, None), (None, "")], "doc_id long, text string")
+    got = corpus_pipeline.one_of_each_group(spark, docs, "").collect()
+    assert len(got) == 5 and {tuple(r) for r in got} >= {(7, base), (8, "alone"), (9, None), (None, "")}
+
+
 def test_a_large_group_of_near_copies_is_one_component(spark):
     base = [f"word{i}" for i in range(300)]
     copies = [(i, " ".join(base[:i] + ["edit"] + base[i + 1:])) for i in range(250)]
