@@ -11,10 +11,13 @@ from __future__ import annotations
 import hashlib
 import json
 import os
+import re
 from collections.abc import Iterator
+from itertools import chain, repeat
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import sentencepiece
 import tiktoken
 from pyspark.sql import DataFrame, SparkSession
@@ -28,8 +31,13 @@ from .shared import stored
 BYTE_VOCABULARY, PIECE_VOCABULARY = "byte_bpe_50k.json", "piece_bpe_32k.model"
 #: How the byte vocabulary splits a text before it merges bytes.
 SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
-#: Texts go to the tokenisers in lots of about this many characters.
+#: Texts go to the tokenisers in lots of about this many bytes.
 LOT = 2_000_000
+SINGLE_BLANK = re.compile(r"(?<=\S) (?=\S)")
+#: Distinct stretches of text that a worker remembers (some 300 bytes each) before it starts afresh.
+REMEMBERED = 500_000
+#: So many id pairs (24 bytes each) are sent to all tasks; beyond, links and counts are shuffled.
+BROADCAST_PAIRS = 3_000_000
 
 ROW = ("doc_id long, n_a long, n_b long, n_groups long, n_links long, groups_sha256 string, "
        "pairs array<long>, times array<long>")
@@ -75,10 +83,10 @@ class PieceTokens:
 
 def common_ends(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """How many tokens of either side lie before each offset at which tokens of both end."""
-    at_a = dict(zip(a.tolist(), range(1, len(a) + 1)))
-    at_b = dict(zip(b.tolist(), range(1, len(b) + 1)))
-    both = sorted(at_a.keys() & at_b.keys())
-    return np.array([at_a[e] for e in both]), np.array([at_b[e] for e in both])
+    number = dict(zip(a.tolist(), range(1, len(a) + 1)))
+    met = np.fromiter(map(number.get, b.tolist(), repeat(0)), np.int64, len(b))
+    both = np.flatnonzero(met)
+    return met[both], both + 1
 
 
 def linked(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -86,55 +94,102 @@ def linked(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
     Between two neighbouring ends, of whichever side, lies the overlap of exactly one pair.
     """
-    ends = np.union1d(a, b)
-    return np.searchsorted(a, ends), np.searchsorted(b, ends)
+    ends_a, ends_b = np.zeros((2, a[-1] + 1), bool)
+    ends_a[a], ends_b[b] = True, True
+    ends = np.flatnonzero(ends_a | ends_b)
+    of_a, of_b = ends_a[ends], ends_b[ends]
+    return np.cumsum(of_a) - of_a, np.cumsum(of_b) - of_b
 
 
 class Aligner:
+    """Aligns texts stretch by stretch; made once in each task.
+
+    At a single blank between two other characters, tokens of both sides end.
+    What lies between such blanks recurs, so each distinct stretch is aligned
+    once and remembered.
+    """
+
     def __init__(self, byte_definition: str, piece_model: bytes) -> None:
         self.sides = ByteTokens(byte_definition), PieceTokens(piece_model)
         self.sizes = [np.array([len(s) for s in side.spelt]) for side in self.sides]
-        # Each id as text, with the mark that follows it inside a group and at its end.
-        self.words = [[f"{i}{mark}" for i in range(len(side.spelt)) for mark in (",", last)]
-                      for side, last in zip(self.sides, "|;")]
-
-    def groups_text(self, ids: list[np.ndarray], cuts: list[np.ndarray]) -> str:
-        """``a1,a2|b1;a3|b2,b3``: the ids of each group."""
-        ends = []
-        for side, cut in zip(ids, cuts):
-            last = np.zeros(len(side), np.int64)
-            last[cut - 1] = 1
-            ends.append(2 * side + last)
+        pieces = (self.sides[1].model.id_to_piece(i) for i in range(len(self.sizes[1])))
+        self.splits = not any("▁" in piece.lstrip("▁") for piece in pieces)
+        self.words = [f"{i}{mark}" for side, last in zip(self.sides, "|;")
+                      for i in range(len(side.spelt)) for mark in (",", last)]
+        self._forget()
+
+    def _forget(self) -> None:
+        self.number: dict[str, int] = {}
+        self.groups: list[str] = []
+        #: Of each stretch: tokens of either side, groups, links, and whether it was changed.
+        self.counts = np.zeros((0, 5), np.int64)
+        self.pairs, self.starts = np.zeros(0, np.int64), np.zeros(1, np.int64)
+
+    def _learn(self, stretches: list[str]) -> None:
+        coded = [side.encode(stretches) for side in self.sides]
+        # The byte vocabulary spells back every text; the other may have changed it.
+        spelt = self.sides[1].spelt
+        same = [b"".join([spelt[i] for i in ids]) == f" {text}".encode() for text, ids in zip(stretches, coded[1])]
+        changed = [text for text, kept in zip(stretches, same) if not kept]
+        stretches = [text for text, kept in zip(stretches, same) if kept]
+        stops, ids = [], []
+        for lists in coded:
+            lists = [found for found, kept in zip(lists, same) if kept]
+            stops.append(np.cumsum([len(found) for found in lists], dtype=np.int64))
+            ids.append(np.fromiter(chain.from_iterable(lists), np.int64))
+        if stretches:      # one after another they make one text; at each stop tokens of both end
+            a, b = (np.cumsum(size[i]) for size, i in zip(self.sizes, ids))
+            cuts = common_ends(a, b)
+            of_a, of_b = linked(a, b)
+            ends = [*stops, np.searchsorted(cuts[0], stops[0], "right"), np.searchsorted(of_a, stops[0])]
+            self.counts = np.concatenate([self.counts, np.column_stack(
+                [*[np.diff(e, prepend=0) for e in ends], np.zeros(len(stretches), np.int64)])])
+            self.starts = np.append(self.starts, self.starts[-1] + ends[3])
+            self.pairs = np.concatenate([self.pairs, (ids[0][of_a] << 32) | ids[1][of_b]])
+            words = self._groups(ids, cuts)
+            stop = (stops[0] + stops[1]).tolist()
+            self.groups += ["".join(words[i:j])[:-1] for i, j in zip([0, *stop], stop)]
+        self.groups += [""] * len(changed)
+        self.counts = np.concatenate([self.counts, np.tile([0, 0, 0, 0, 1], (len(changed), 1))])
+        self.starts = np.append(self.starts, np.full(len(changed), self.starts[-1]))
+        self.number.update(zip(stretches + changed, range(len(self.number), len(self.groups))))
+
+    def _groups(self, ids: list[np.ndarray], cuts: tuple[np.ndarray, np.ndarray]) -> list[str]:
+        """The ids, each with the mark that follows it in ``a1,a2|b1;a3|b2,b3;``."""
         sizes_a, sizes_b = (np.diff(cut, prepend=0) for cut in cuts)
+        words = np.empty(len(ids[0]) + len(ids[1]), np.int64)
         place_a = np.arange(len(ids[0])) + np.repeat(cuts[1] - sizes_b, sizes_a)
         place_b = np.arange(len(ids[1])) + np.repeat(cuts[0], sizes_b)
-        out = np.empty(len(ids[0]) + len(ids[1]), object)
-        out[place_a] = [self.words[0][i] for i in ends[0].tolist()]
-        out[place_b] = [self.words[1][i] for i in ends[1].tolist()]
-        return "".join(out.tolist())[:-1]
+        words[place_a], words[place_b] = 2 * ids[0], 2 * (ids[1] + len(self.sizes[0]))
+        words[place_a[cuts[0] - 1]] += 1
+        words[place_b[cuts[1] - 1]] += 1
+        return list(map(self.words.__getitem__, words.tolist()))
 
     def rows(self, texts: list[str | None]) -> Iterator[tuple]:
         """For each text: the counts, the groups' hash, its distinct id pairs and how often each is linked."""
-        coded = [side.encode([t or "" for t in texts]) for side in self.sides]
-        for text, *lists in zip(texts, *coded):
-            wanted = (" " + text).encode() if text else b""
-            if not text or any(b"".join([side.spelt[i] for i in found]) != wanted
-                               for side, found in zip(self.sides, lists)):
+        parts = [(SINGLE_BLANK.split(t) if self.splits else [t]) if t else [] for t in texts]
+        new = set().union(*parts).difference(self.number)
+        if len(self.number) + len(new) > REMEMBERED:
+            self._forget()
+            new = set().union(*parts)
+        self._learn(sorted(new))
+        for part in parts:
+            each = np.fromiter(map(self.number.__getitem__, part), np.int64, len(part))
+            *counts, changed = self.counts[each].sum(axis=0).tolist()
+            if changed or not part:
                 yield 0, 0, 0, 0, "", [], []
                 continue
-            ids = [np.array(found, np.int64) for found in lists]
-            a, b = (np.cumsum(size[i]) for size, i in zip(self.sizes, ids))
-            cuts = common_ends(a, b)
-            of_a, of_b = linked(a, b)
-            pairs, times = np.unique((ids[0][of_a] << 32) | ids[1][of_b], return_counts=True)
-            yield (len(a), len(b), len(cuts[0]), len(of_a),
-                   hashlib.sha256(self.groups_text(ids, list(cuts)).encode()).hexdigest(), pairs, times)
+            sizes = self.starts[each + 1] - self.starts[each]
+            place = np.repeat(self.starts[each] - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
+            groups = ";".join(map(self.groups.__getitem__, each.tolist()))
+            yield (*counts, hashlib.sha256(groups.encode()).hexdigest(),
+                   *np.unique(self.pairs[place], return_counts=True))
 
 
 def _lots(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
     size = start = 0
-    for i, text in enumerate(batch["text"]):
-        size += len(text.as_py() or "")
+    for i, length in enumerate(pc.binary_length(batch["text"]).to_pylist()):
+        size += length or 0
         if size >= LOT:
             yield batch.slice(start, i + 1 - start)
             size, start = 0, i + 1
@@ -180,6 +235,8 @@ def alignment(docs: DataFrame, byte_definition: str, piece_model: bytes) -> Data
               .select("pair", "found", (F.col("found") == F.col("highest")).cast("long").alias("best")))
     links = rows.select("row", F.explode(F.arrays_zip("pairs", "times")).alias("link")) \
         .select("row", F.col("link.pairs").alias("pair"), F.col("link.times").alias("times"))
+    if counts.count() <= BROADCAST_PAIRS:
+        judged = F.broadcast(judged)
     sums = links.join(judged, "pair").groupBy("row").agg(
         F.sum(F.col("times") * F.col("best")).alias("n_best"),
         F.sum(F.col("times") * F.col("found")).alias("count_sum"))
