@@ -189,3 +189,17 @@ def route_count_approx(stg: DataFrame, log2_buckets: int = 14) -> DataFrame:
     return (stg.groupBy("airline_code", F.year("flight_date").alias("year"),
                         F.month("flight_date").alias("month"))
             .agg(F.hll_sketch_estimate(F.hll_sketch_agg(pair, F.lit(log2_buckets))).alias("routes")))
+
+
+def weekday_and_period(fact: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
+    """Flights and mean delays per weekday and part of the day of the scheduled departure.
+
+    A flight without date or time counts under NULL.
+    """
+    days = dims["dim_date"].select("date_id", "day_name")
+    periods = dims["dim_time"].select(F.col("time_id").alias("scheduled_departure_time_id"), "time_period")
+    return (fact.join(F.broadcast(days), "date_id", "left")
+            .join(F.broadcast(periods), "scheduled_departure_time_id", "left")
+            .groupBy("day_name", "time_period")
+            .agg(F.count("*").alias("flights"), F.avg("departure_delay").alias("avg_departure_delay"),
+                 F.avg("arrival_delay").alias("avg_arrival_delay")))

@@ -87,12 +87,12 @@ def lookup_status(stg: DataFrame, dim: DataFrame, match_reason: bool = True) ->
 
 def fact_flights(stg: DataFrame, dates: DataFrame, times: DataFrame, origins: DataFrame,
                  destinations: DataFrame, statuses: DataFrame, match_reason: bool = True,
-                 keep_id: bool = False) -> DataFrame:
-    """The 25 fact columns (``id`` first when ``keep_id``)."""
+                 keep_id: bool = False, carry: tuple[str, ...] = ()) -> DataFrame:
+    """The 25 fact columns (``id`` first when ``keep_id``), then the staged columns to ``carry`` along."""
     out = lookup_date(stg, dates)
     out = lookup_time_roles(out, times)
     out = lookup_origin(out, origins)
     out = lookup_destination(out, destinations)
     out = lookup_status(out, statuses, match_reason=match_reason)
-    cols = (["id"] if keep_id else []) + FACT_NAMES
+    cols = (["id"] if keep_id else []) + FACT_NAMES + list(carry)
     return out.select(*cols)

@@ -95,19 +95,19 @@ def payload_struct() -> Column:
     return F.try_variant_get(F.col("__env")["payload"], "$", PAYLOAD_SCHEMA.simpleString())
 
 
+def landed_columns(payload: str, ingestion_time: Column | None = None) -> list[Column]:
+    """The landed change-log shape of a typed payload."""
+    ts = ingestion_time if ingestion_time is not None else F.current_timestamp()
+    return [F.col(f"{payload}.id").alias("id"), *[F.col(f"{payload}.{n}").alias(n) for n in FLIGHT_NAMES],
+            X.parse_flag(F.col(f"{payload}.__deleted")).alias("isDelete"),
+            F.col(f"{payload}.__op").alias("operation"), F.col(f"{payload}.__source_ts_ms").alias("event_time"),
+            ts.alias("ingestion_time"), F.lit(0).cast("int").alias("failure_count")]
+
+
 def landed_rows(classified: DataFrame, ingestion_time: Column | None = None) -> DataFrame:
     """The landed change-log shape for messages classified as landed."""
-    p = "__p"
-    ts = ingestion_time if ingestion_time is not None else F.current_timestamp()
-    return (classified.where(F.col("kind") == LANDED)
-            .withColumn(p, payload_struct())
-            .select(F.col(f"{p}.id").alias("id"),
-                    *[F.col(f"{p}.{n}").alias(n) for n in FLIGHT_NAMES],
-                    X.parse_flag(F.col(f"{p}.__deleted")).alias("isDelete"),
-                    F.col(f"{p}.__op").alias("operation"),
-                    F.col(f"{p}.__source_ts_ms").alias("event_time"),
-                    ts.alias("ingestion_time"),
-                    F.lit(0).cast("int").alias("failure_count")))
+    return (classified.where(F.col("kind") == LANDED).withColumn("__p", payload_struct())
+            .select(*landed_columns("__p", ingestion_time)))
 
 
 def payload_rows(classified: DataFrame, extra: list[str] = ()) -> DataFrame:
@@ -127,6 +127,35 @@ def dead_letters(classified: DataFrame, max_failures: int = MAX_FAILURES) -> Dat
                     F.lit(max_failures).cast("int").alias("failure_count")))
 
 
+def tolerant(letters: DataFrame) -> DataFrame:
+    """Read dead letters again, field by field: adds ``readable`` and the typed payload ``__p``.
+
+    A drifted message is readable if it says what changed when (id, operation
+    and source time) and every declared field that it has is null or of its
+    declared type.  Undeclared fields are left out, missing ones are NULL.
+    """
+    payload = F.try_variant_get(F.try_parse_json("value"), "$.payload", "variant")
+    read = pin(letters, __payload=F.when(F.col("reason") == "drift", payload))
+    kinds = F.create_map(*[F.lit(part) for name, dtype in PAYLOAD_FIELDS
+                           for part in (name, f"^({_KINDS[dtype.simpleString()]}|VOID)$")])
+    ints = [name for name, dtype in PAYLOAD_FIELDS if dtype.simpleString() == "int"]
+
+    def typed(field: Column) -> Column:
+        wanted, kind = F.try_element_at(kinds, field["key"]), F.schema_of_variant(field["value"])
+        in_range = ~field["key"].isin(ints) | (kind == "VOID") | F.try_variant_get(field["value"], "$", "int").isNotNull()
+        return wanted.isNull() | (F.regexp_like(kind, wanted) & in_range)
+    fields = F.map_entries(F.try_variant_get("__payload", "$", "map<string,variant>"))
+    read = pin(read, __typed=F.forall(fields, typed),
+               __p=F.try_variant_get("__payload", "$", PAYLOAD_SCHEMA.simpleString()))
+    known = F.col("__p.id").isNotNull() & F.col("__p.__op").isNotNull() & F.col("__p.__source_ts_ms").isNotNull()
+    return read.withColumn("readable", F.coalesce(F.col("__typed") & known, F.lit(False)))
+
+
+def recovered_rows(judged: DataFrame) -> DataFrame:
+    """The readable dead letters in the landed shape, with the partition and offset they came from."""
+    return judged.where("readable").select("partition", "offset", *landed_columns("__p"))
+
+
 def schema_drift(classified: DataFrame) -> DataFrame:
     """Messages whose payload field names differ from the declared set."""
     keys, declared = F.col("__keys"), _declared()

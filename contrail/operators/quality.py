@@ -54,6 +54,22 @@ def check_freshness(df: DataFrame, column: str, now: dt.datetime | str | Column,
                     .when(over(warn_s), F.lit(WARN)).otherwise(F.lit(PASS)).alias("status")))
 
 
+def _orphans(child: DataFrame, checks: list[tuple]) -> tuple[DataFrame, list[Column]]:
+    """``child`` with a mark for each key that its parent has, and the counts of keys without parent."""
+    out, flags = child, []
+    for i, (column, parent, parent_key, bounded) in enumerate(checks):
+        marker = f"__hit{i}"
+        keys = parent.select(F.col(parent_key).alias(f"__k{i}")).distinct().withColumn(marker, F.lit(True))
+        keys = F.broadcast(keys) if bounded else sized_broadcast(keys)
+        out = out.join(keys, out[column] == F.col(f"__k{i}"), "left").drop(f"__k{i}")
+        flags.append(F.count_if(F.col(column).isNotNull() & F.col(marker).isNull()))
+    return out, flags
+
+
+def _verdict() -> Column:
+    return F.when(F.col("failures") == 0, F.lit(PASS)).otherwise(F.lit(FAIL)).alias("status")
+
+
 def check_relationships(child: DataFrame, checks: list[tuple]) -> DataFrame:
     """One row per (child column, parent, parent key[, bounded]): failures and status.
 
@@ -62,20 +78,10 @@ def check_relationships(child: DataFrame, checks: list[tuple]) -> DataFrame:
     after their key count is checked.
     """
     checks = [tuple(c) + (False,) if len(c) == 3 else tuple(c) for c in checks]
-    out = child.select(*[F.col(c[0]) for c in checks])
-    flags = []
-    for i, (col_name, parent, parent_key, bounded) in enumerate(checks):
-        marker = f"__hit{i}"
-        keys = parent.select(F.col(parent_key).alias(f"__k{i}")).distinct() \
-            .withColumn(marker, F.lit(True))
-        keys = F.broadcast(keys) if bounded else sized_broadcast(keys)
-        out = out.join(keys, out[col_name] == F.col(f"__k{i}"), "left") \
-            .drop(f"__k{i}")
-        flags.append(F.count_if(F.col(col_name).isNotNull() & F.col(marker).isNull())
-                     .alias(col_name))
-    counts = out.agg(*flags)
-    return _unpivot_counts(counts, [c[0] for c in checks], "column_name", "failures") \
-        .withColumn("status", F.when(F.col("failures") == 0, F.lit(PASS)).otherwise(F.lit(FAIL)))
+    names = [c[0] for c in checks]
+    marked, flags = _orphans(child.select(*names), checks)
+    counts = marked.agg(*[flag.alias(name) for flag, name in zip(flags, names)])
+    return _unpivot_counts(counts, names, "column_name", "failures").select("*", _verdict())
 
 
 def _unpivot_counts(counts: DataFrame, names: list[str], name_col: str, value_col: str) -> DataFrame:
@@ -119,15 +125,10 @@ def check_accepted_values(df: DataFrame, accepted: dict[str, list]) -> DataFrame
             .groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("occurrences")))
 
 
-def verdicts(failures: DataFrame, name_col: str, prefix: str) -> DataFrame:
-    return failures.select(F.concat(F.lit(prefix), F.col(name_col)).alias("check_name"),
-                           F.col(failures.columns[1]).cast("long").alias("failures"))
-
-
-def quality_report(relationships: DataFrame, negatives: DataFrame) -> DataFrame:
-    """One verdict per check: relationships_<col> and non_negative_<col>."""
-    rel = verdicts(relationships.select("column_name", "failures"), "column_name",
-                   "relationships_")
-    neg = verdicts(negatives, "column_name", "non_negative_")
-    return rel.unionByName(neg).withColumn(
-        "status", F.when(F.col("failures") == 0, F.lit(PASS)).otherwise(F.lit(FAIL)))
+def quality_report(fact: DataFrame, relationships: list[tuple], measures: list[str]) -> DataFrame:
+    """One verdict per check, relationships_<column> and non_negative_<column>, in one pass over ``fact``."""
+    marked, flags = _orphans(fact.select(*[c[0] for c in relationships], *measures), relationships)
+    names = [f"relationships_{c[0]}" for c in relationships] + [f"non_negative_{m}" for m in measures]
+    flags += [F.count_if(F.col(m) < 0) for m in measures]
+    counts = marked.agg(*[flag.alias(name) for flag, name in zip(flags, names)])
+    return _unpivot_counts(counts, names, "check_name", "failures").select("*", _verdict())

@@ -4,12 +4,15 @@ A warehouse is a folder with:
 
 * ``raw_flights/``  - the raw table, fed once per landed file by a file stream
   (``availableNow``) whose checkpoint remembers copied files;
-* ``dims/<name>/``  - append-only derived dimensions with stable surrogate ids;
-* ``fact_flights/`` - the fact as a keyed table on ``id`` (upserts, deletes);
+* ``dims/<name>/``  - append-only dimensions: derived ones with stable surrogate
+  ids, and the generated calendar and clock;
+* ``fact_flights/`` - the fact: every merge adds the flights whose newest change
+  it brought, deletes included, and readers take the newest row of each id;
 * ``quality/``      - one recorded quality report per run time; a rerun replaces its verdicts.
 
-Order of a run: copy new files, freshness gate, reduce changes to live
-flights, publish staging, merge dimensions, merge the fact, run the checks.
+Order of a run: copy new files, freshness gate, publish staging, merge the new
+raw rows into dimensions and fact, run the checks.  The merge reads the raw
+table as a stream, whose checkpoint remembers what was merged.
 """
 
 from __future__ import annotations
@@ -19,19 +22,20 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators import changes, dimensions, facts, quality, staging
-from ..schemas import FACT_NAMES, LANDED_SCHEMA, RAW_TABLE_SCHEMA
+from ..operators import changes, dashboards, dimensions, facts, quality, staging
+from ..schemas import BOOLEAN, FACT_COLUMNS, FACT_NAMES, LANDED_SCHEMA, LONG, RAW_TABLE_SCHEMA, TIMESTAMP, struct_of
 from ..session import new_work_dir
-from ..sources.messages import ANY_AGE
 from ..sources import files
-from ..sources.keyed_table import KeyedTable
+from ..sources.batches import newest_rows, query_id, read_batches, write_batch
+from ..sources.messages import ANY_AGE
 
 NIGHTLY_NOW = dt.datetime(2026, 1, 1, 0, 0, 0)
-FACT_ORDER = ["event_time", "ingestion_time"]
+FACT_ORDER = ("event_time", "ingestion_datetime")
 TAXI_AND_CAUSES = ["taxi_out_time", "taxi_in_time", "carrier_delay", "weather_delay",
                    "nas_delay", "security_delay", "late_aircraft_delay"]
 TIME_KEYS = [key for _, key in facts.TIME_ROLES]
-DELETE_FLAG = "__delete"
+#: A stored fact row: the fact, what decides between changes of one id, and whether the newest is a delete.
+FACT_SCHEMA = struct_of([("id", LONG), *FACT_COLUMNS, *[(n, TIMESTAMP) for n in FACT_ORDER], ("deleted", BOOLEAN)])
 
 
 class FreshnessError(RuntimeError):
@@ -85,47 +89,34 @@ def merge_dimension(spark: SparkSession, path: str, staged: DataFrame, spec: dic
     return spark.read.parquet(path)
 
 
+def store_generated(spark: SparkSession, path: str, rows: DataFrame, key: str) -> DataFrame:
+    """Append the generated members that ``path`` lacks; return the whole dimension."""
+    if files.exists(spark, f"{path}/_SUCCESS"):
+        rows = rows.join(spark.read.parquet(path), key, "left_anti")
+    rows.coalesce(1).write.mode("append").parquet(path)
+    return spark.read.parquet(path)
+
+
 # ---------------------------------------------------------------- fact
 
-def merge_fact(spark: SparkSession, fact_path: str, newest: DataFrame,
-               dims: dict[str, DataFrame], as_of: dt.date) -> KeyedTable:
-    """Upsert changed flights and remove deleted ones, keyed on ``id``.
+def newer_changes(spark: SparkSession, fact_path: str, changed: DataFrame) -> DataFrame:
+    """Of ``changed`` (one change per id), those newer than what the fact holds of their id.
 
-    ``newest`` is the newest change per id (deletes kept); duplicate source
-    ids are rejected.  Only ids whose newest change differs from the stored
-    one are written, so a rerun with the same rows writes nothing.
+    Only the touched ids are looked up, by their times alone.  A delete stays
+    in the fact as a row, so an older change that arrives later never revives
+    the id.
     """
-    table = KeyedTable(spark, fact_path, ["id"], FACT_ORDER)
-    if quality.check_unique(newest.select("id"), ["id"]).limit(1).count():
-        raise ValueError("duplicate source ids after change reduction")
-    dead = changes.is_delete(F.col("isDelete"), F.col("operation"))
-    live = newest.where(~dead)
-    fact = facts.fact_flights(
-        staging.stage_flights(live, keep_id=True),
-        dimensions.dim_date(spark, as_of=as_of), dimensions.dim_time(spark),
-        dims["dim_origin"], dims["dim_destination"], dims["dim_flight_status"],
-        keep_id=True).join(live.select("id", *FACT_ORDER), "id")
-    deletes = newest.where(dead).select("id", *FACT_ORDER)
-    incoming = (fact.withColumn(DELETE_FLAG, F.lit(False))
-                .unionByName(deletes.withColumn(DELETE_FLAG, F.lit(True)),
-                             allowMissingColumns=True))
-    stored = table.read(keep_deleted=True)
-    if stored is not None:
-        seen = stored.select("id", *FACT_ORDER, F.col("_deleted").alias(DELETE_FLAG))
-        match = None
-        for c in ["id", *FACT_ORDER, DELETE_FLAG]:
-            m = incoming[c].eqNullSafe(seen[c])
-            match = m if match is None else match & m
-        incoming = incoming.join(seen, match, "left_anti")
-    table.upsert(incoming.withColumnRenamed(DELETE_FLAG, "_deleted"))
-    return table
-
-
-def read_fact(table: KeyedTable) -> DataFrame:
-    current = table.read()
-    if current is None:
-        raise ValueError("the fact table has no committed rows")
-    return current.select("id", *FACT_NAMES)
+    times = F.struct(F.timestamp_millis("event_time"), "ingestion_time")
+    known = (read_batches(spark, fact_path, FACT_SCHEMA).select("id", *FACT_ORDER)
+             .join(changed.select("id"), "id", "left_semi")
+             .groupBy("id").agg(F.max(F.struct(*FACT_ORDER)).alias("known")))
+    return changed.join(known, "id", "left").where(F.col("known").isNull() | (times > F.col("known"))).drop("known")
+
+
+def read_fact(spark: SparkSession, fact_path: str) -> DataFrame:
+    """The stored fact: id and the 25 fact columns of every live flight."""
+    newest = newest_rows(spark, fact_path, FACT_SCHEMA, ["id"], FACT_ORDER)
+    return newest.where(~F.col("deleted")).select("id", *FACT_NAMES)
 
 
 # ---------------------------------------------------------------- checks
@@ -145,9 +136,7 @@ def check_star_relationships(fact: DataFrame, dims: dict[str, DataFrame]) -> Dat
 
 def star_quality_report(fact: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
     """The 17 generic checks: ten relationships, seven non-negative measures."""
-    rel = check_star_relationships(fact, dims)
-    neg = quality.negative_counts(fact, TAXI_AND_CAUSES)
-    return quality.quality_report(rel, neg)
+    return quality.quality_report(fact, relationship_checks(fact, dims), TAXI_AND_CAUSES)
 
 
 # ---------------------------------------------------------------- publishing
@@ -180,15 +169,25 @@ def publish_staging_view_at(spark: SparkSession, root: str, raw_path: str,
 def publish_tables(spark: SparkSession, root: str, tables: dict[str, DataFrame],
                    mart_schema: str | None = "mart_flight",
                    default_schema: str = "default") -> list[tuple[str, str, str]]:
-    """Write each table under ``root`` and register it in its schema."""
+    """Write each table under ``root`` and register it in its schema.
+
+    A table that was published before is pointed to the new files.  One that
+    holds its own data is not ours: publishing fails and leaves it as it is.
+    """
     mart_db = schema_name(mart_schema, default_schema)
     _ensure_schemas(spark, root, {mart_db})
     published = []
     for name, df in tables.items():
         path = f"{root}/mart/{name}"
         df.write.mode("errorifexists").parquet(path)
-        spark.sql(f"DROP TABLE IF EXISTS `{mart_db}`.`{name}`")
-        spark.sql(f"CREATE TABLE `{mart_db}`.`{name}` USING parquet LOCATION '{path}'")
+        table = f"`{mart_db}`.`{name}`"
+        if not spark.catalog.tableExists(table):
+            spark.sql(f"CREATE TABLE {table} USING parquet LOCATION '{path}'")
+        elif spark.catalog.getTable(table).tableType == "EXTERNAL":
+            spark.sql(f"ALTER TABLE {table} SET LOCATION '{path}'")
+            spark.catalog.refreshTable(table)
+        else:
+            raise ValueError(f"{mart_db}.{name} exists and was not published from here")
         published.append((mart_db, name, "table"))
     return published
 
@@ -202,73 +201,117 @@ class Warehouse:
         self.spark, self.root = spark, root.rstrip("/")
         self.raw_path = f"{self.root}/raw_flights"
         self.raw_checkpoint = f"{self.root}/_checkpoints/raw_copy"
-        self.fact = KeyedTable(spark, f"{self.root}/fact_flights", ["id"], FACT_ORDER)
-        self.quality = KeyedTable(spark, f"{self.root}/quality", ["run_at", "check_name"])
+        self.merge_checkpoint = f"{self.root}/_checkpoints/merge"
+        self.fact_path = f"{self.root}/fact_flights"
+        self.quality_path = f"{self.root}/quality"
 
     def dim_path(self, name: str) -> str:
         return f"{self.root}/dims/{name}"
 
-    def run_path(self, stamp: str) -> str:
-        return f"{self.root}/_runs/{stamp}"
+    def dims(self) -> dict[str, DataFrame]:
+        """The stored dimensions."""
+        return {name: self.spark.read.parquet(self.dim_path(name))
+                for name in [*dimensions.DIMENSIONS, "dim_date", "dim_time"]}
+
+    def fact(self) -> DataFrame:
+        return read_fact(self.spark, self.fact_path)
 
 
-def merge_star(spark: SparkSession, wh: Warehouse, raw: DataFrame, as_of: dt.date,
-               run_dir: str) -> dict[str, DataFrame]:
-    """Reduce ``raw`` to live flights, merge the three dimensions and the fact.
+def merge_changes(wh: Warehouse, raw: DataFrame, as_of: dt.date, batch: int, writer: str = "merge") -> None:
+    """Merge raw change rows into the star, as batch number ``batch``.
 
-    The newest change per id is written once under ``run_dir`` and read back,
-    which cuts the lineage shared by the dimension and fact steps.
+    The rows are reduced to the newest change of each id, so no id is merged
+    twice.  What is newer than the stored fact is written once and read back:
+    new members go to the dimensions, then the flights to the fact.  Repeating
+    a batch, or merging rows again, changes nothing.
     """
-    newest_path = f"{run_dir}/newest"
-    changes.latest_changes(raw, keep_deleted=True).write.parquet(newest_path)
-    newest = spark.read.parquet(newest_path)
-    live = newest.where(~changes.is_delete(F.col("isDelete"), F.col("operation")))
-    staged = staging.stage_flights(live, keep_id=True)
+    spark = wh.spark
+    folder = new_work_dir(spark, "merge")
+    changes.latest_changes(raw, keep_deleted=True).write.parquet(f"{folder}/changed")
+    newer_changes(spark, wh.fact_path, spark.read.parquet(f"{folder}/changed")).write.parquet(f"{folder}/newer")
+    newer = spark.read.parquet(f"{folder}/newer")
+    dead = changes.is_delete(F.col("isDelete"), F.col("operation"))
+    staged = staging.stage_flights(newer.where(~dead), keep_id=True)
     dims = {name: merge_dimension(spark, wh.dim_path(name), staged, spec)
             for name, spec in dimensions.DIMENSIONS.items()}
-    merge_fact(spark, wh.fact.path, newest, dims, as_of)
-    dims["dim_date"] = dimensions.dim_date(spark, as_of=as_of)
-    dims["dim_time"] = dimensions.dim_time(spark)
-    return dims
-
-
-def nightly_run(spark: SparkSession, wh: Warehouse, landing_dir: str, glob: str,
-                now: dt.datetime, warn_after: dt.timedelta = dt.timedelta(hours=4),
-                error_after: dt.timedelta = dt.timedelta(days=9)) -> dict:
-    """One nightly run; raises FreshnessError before any model when data is stale."""
-    stamp = now.strftime("%Y%m%dT%H%M%S")
-    run_dir = wh.run_path(stamp) + "-" + str(len(files.list_names(spark, f"{wh.root}/_runs")))
+    dates = store_generated(spark, wh.dim_path("dim_date"), dimensions.dim_date(spark, as_of=as_of), "date_day")
+    times = store_generated(spark, wh.dim_path("dim_time"), dimensions.dim_time(spark), "time_id")
+    fact = facts.fact_flights(staged, dates.where(F.col("date_day") <= F.lit(as_of)), times, dims["dim_origin"],
+                              dims["dim_destination"], dims["dim_flight_status"], keep_id=True, carry=FACT_ORDER)
+    deletes = newer.where(dead).select("id", F.timestamp_millis("event_time").alias(FACT_ORDER[0]),
+                                       F.col("ingestion_time").alias(FACT_ORDER[1]), F.lit(True).alias("deleted"))
+    rows = fact.withColumn("deleted", F.lit(False)).unionByName(deletes, allowMissingColumns=True)
+    write_batch(rows, wh.fact_path, batch, writer)
+
+
+def merge_new_rows(wh: Warehouse, as_of: dt.date) -> None:
+    """Merge the raw rows that were copied since the last merge, whenever they happened."""
+    if not files.exists(wh.spark, f"{wh.raw_path}/_spark_metadata"):
+        return
+
+    def merge(batch: DataFrame, number: int) -> None:
+        merge_changes(wh, batch, as_of, number, query_id(batch))
+    query = (wh.spark.readStream.schema(RAW_TABLE_SCHEMA).option("maxFileAge", ANY_AGE).parquet(wh.raw_path)
+             .writeStream.foreachBatch(merge).option("checkpointLocation", wh.merge_checkpoint)
+             .trigger(availableNow=True).start())
+    query.awaitTermination()
+    if query.exception():
+        raise query.exception()
+
+
+def nightly_run(wh: Warehouse, landing_dir: str, glob: str, now: dt.datetime,
+                warn_after: dt.timedelta = dt.timedelta(hours=4), error_after: dt.timedelta = dt.timedelta(days=9),
+                staging_schema: str | None = "staging") -> str:
+    """One nightly run; returns the freshness status.
+
+    Raises FreshnessError before any model when data is stale.  Without
+    ``staging_schema`` the staging view is not published.
+    """
+    spark = wh.spark
     copy_new_files(spark, landing_dir, wh.raw_path, wh.raw_checkpoint, glob)
     raw = read_raw(spark, wh.raw_path)
     fresh = quality.check_freshness(raw, "ingestion_time", now, warn_after, error_after).first()
     if fresh["status"] == quality.ERROR:
         raise FreshnessError(f"raw table last loaded at {fresh['max_loaded_at']}")
-    publish_staging_view_at(spark, run_dir, wh.raw_path)
-    dims = merge_star(spark, wh, raw, now.date(), run_dir)
-    fact = read_fact(wh.fact)
-    report = star_quality_report(fact, dims).withColumn("run_at", quality.instant(now))
-    wh.quality.upsert(report)
-    return {"freshness": fresh["status"], "dims": dims, "fact": fact,
-            "report": wh.quality.read().where(F.col("run_at") == quality.instant(now))}
+    if staging_schema:
+        publish_staging_view_at(spark, wh.root, wh.raw_path, staging_schema)
+    merge_new_rows(wh, now.date())
+    (star_quality_report(wh.fact(), wh.dims()).withColumn("run_at", F.lit(now.strftime("%Y%m%dT%H%M%S")))
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("run_at").parquet(wh.quality_path))
+    return fresh["status"]
+
+
+def recorded_report(wh: Warehouse, now: dt.datetime) -> DataFrame:
+    """The verdicts of the run at ``now``: check_name, failures and status."""
+    schema = "check_name string, failures long, status string, run_at string"
+    return (wh.spark.read.schema(schema).parquet(wh.quality_path)
+            .where(F.col("run_at") == now.strftime("%Y%m%dT%H%M%S")).drop("run_at"))
 
 
 # ---------------------------------------------------------------- jobs
 
-def nightly_on_new_warehouse(spark: SparkSession, tables_dir: str,
-                             now: dt.datetime = NIGHTLY_NOW) -> dict:
+def nightly_on_new_warehouse(spark: SparkSession, tables_dir: str, now: dt.datetime = NIGHTLY_NOW,
+                             staging_schema: str | None = None) -> Warehouse:
     """Run the nightly job once on a fresh warehouse fed from ``tables_dir``."""
     wh = Warehouse(spark, new_work_dir(spark, "warehouse"))
-    return nightly_run(spark, wh, tables_dir, "raw_flights.parquet", now)
+    nightly_run(wh, tables_dir, "raw_flights.parquet", now, staging_schema=staging_schema)
+    return wh
 
 
 def nightly_star_build(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One nightly run on an empty warehouse; returns the merged fact (id + 25 columns)."""
-    return nightly_on_new_warehouse(spark, tables_dir)["fact"]
+    return nightly_on_new_warehouse(spark, tables_dir, staging_schema="staging").fact()
 
 
 def quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The 17 recorded verdicts of a nightly run: check_name, failures, status."""
-    return nightly_on_new_warehouse(spark, tables_dir)["report"].select("check_name", "failures", "status")
+    return recorded_report(nightly_on_new_warehouse(spark, tables_dir), NIGHTLY_NOW)
+
+
+def delay_by_weekday_and_period(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean delays by weekday and part of the day, read through the stored calendar and clock."""
+    wh = nightly_on_new_warehouse(spark, tables_dir)
+    return dashboards.weekday_and_period(wh.fact(), wh.dims())
 
 
 def publish_staging_view(spark: SparkSession, tables_dir: str) -> DataFrame:

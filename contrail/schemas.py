@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import types as T
 
 LONG, DOUBLE, INT, STRING = T.LongType(), T.DoubleType(), T.IntegerType(), T.StringType()
+TIMESTAMP, BOOLEAN = T.TimestampType(), T.BooleanType()
 
 # The 35 flight columns in file order, with the types of the landed change log.
 FLIGHT_COLUMNS: list[tuple[str, T.DataType]] = [
@@ -110,6 +111,12 @@ FACT_NAMES = [
     "weather_delay", "nas_delay", "security_delay", "late_aircraft_delay",
 ]
 
+def _fact_type(name: str) -> T.DataType:
+    return STRING if name in ("date_id", "airline_code") else DOUBLE if name in ("air_time", "distance") else INT
+
+
+FACT_COLUMNS: list[tuple[str, T.DataType]] = [(n, _fact_type(n)) for n in FACT_NAMES]
+
 ROUTE_METRIC_NAMES = [
     "window_end", "origin", "dest", "route", "flight_count", "avg_delay",
     "cancellation_rate", "avg_taxi_out", "avg_taxi_in", "avg_air_time",
