@@ -8,7 +8,7 @@ task, as a ``row_number`` window would.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..schemas import FLIGHT_NAMES
@@ -22,29 +22,21 @@ def is_delete(isdelete: Column, operation: Column) -> Column:
 
 
 def newest_per_key(df: DataFrame, keys: list[str], order: list[Column],
-                   columns: list[str] | None = None, prunable: bool = False) -> DataFrame:
+                   columns: list[str] | None = None) -> DataFrame:
     """One row per key: the row with the greatest ``order`` tuple.
 
-    With ``prunable`` every column has an aggregate of its own.  All of them see
-    the same rows in the same order and so choose the same one, and a later
-    projection drops what it does not need from the scan on.
-
     Struct comparison puts NULL fields first, so NULL order values count as
     oldest.  Exact ties resolve to any one of the tied rows.
     """
     columns = columns or [c for c in df.columns if c not in keys]
     key_order = F.struct(*order)
-    if prunable:
-        # The value sits in a struct, so that a NULL is taken like any other value.
-        return df.groupBy(*keys).agg(*[
-            F.max_by(F.struct(F.col(c).alias("v")), key_order)["v"].alias(c) for c in columns])
     payload = F.struct(*[F.col(c) for c in columns])
     return (df.groupBy(*keys)
             .agg(F.max_by(payload, key_order).alias("__row"))
             .select(*keys, "__row.*"))
 
 
-def latest_changes(raw: DataFrame, keep_deleted: bool = False, prunable: bool = False) -> DataFrame:
+def latest_changes(raw: DataFrame, keep_deleted: bool = False) -> DataFrame:
     """Newest change per non-NULL ``id`` by (event_time, ingestion_time).
 
     Ids whose newest change is a delete are removed unless ``keep_deleted``;
@@ -53,7 +45,7 @@ def latest_changes(raw: DataFrame, keep_deleted: bool = False, prunable: bool =
     cols = [c for c in LATEST_NAMES if c != "id"] + ["isDelete"]
     newest = newest_per_key(
         raw.where(F.col("id").isNotNull()), ["id"],
-        [F.col("event_time"), F.col("ingestion_time")], cols, prunable)
+        [F.col("event_time"), F.col("ingestion_time")], cols)
     if not keep_deleted:
         newest = newest.where(~is_delete(F.col("isDelete"), F.col("operation")))
     return newest
@@ -62,3 +54,22 @@ def latest_changes(raw: DataFrame, keep_deleted: bool = False, prunable: bool =
 def cdc_latest(raw: DataFrame) -> DataFrame:
     """Current flights: id, 35 flight columns, operation, event_time, ingestion_time."""
     return latest_changes(raw).select(*LATEST_NAMES)
+
+
+def version_history(raw: DataFrame) -> DataFrame:
+    """Every version of each flight with the time span in which it was current.
+
+    Deliveries of one change (equal id and event time) count once, with the
+    newest ingestion time.  A version ends where the next change begins, a
+    delete included; a delete itself is no version.  Changes without event time
+    come first.  Rows without id are left out.
+    """
+    columns = [*FLIGHT_NAMES, "isDelete", "operation"]
+    once = newest_per_key(raw.where(F.col("id").isNotNull()), ["id", "event_time"], [F.col("ingestion_time")], columns)
+    in_time = Window.partitionBy("id").orderBy("event_time")
+    alive = ~is_delete(F.col("isDelete"), F.col("operation"))
+    return (once.withColumns({"alive": alive, "until": F.lead("event_time").over(in_time),
+                              "version": F.count_if(alive).over(in_time).cast("int")})
+            .where("alive").select(
+                "id", "version", F.timestamp_millis("event_time").alias("valid_from"),
+                F.timestamp_millis("until").alias("valid_to"), *FLIGHT_NAMES, "operation"))

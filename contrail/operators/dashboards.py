@@ -71,13 +71,11 @@ def delay_causes(stg: DataFrame) -> DataFrame:
     """
     sums = stg.groupBy("airline_code").agg(*[
         F.coalesce(F.sum(F.col(c).cast("long")), F.lit(0)).alias(name) for name, c in CAUSES])
-    long = sums.unpivot("airline_code", [name for name, _ in CAUSES], "cause", "minutes")
     total = sum((F.col(name) for name, _ in CAUSES), F.lit(0))
-    totals = sums.select("airline_code", total.alias("__total"))
-    return (long.join(totals, long["airline_code"].eqNullSafe(totals["airline_code"]))
-            .select(long["airline_code"], "cause", F.col("minutes").cast("long").alias("minutes"),
-                    F.try_divide(F.col("minutes").cast("double"),
-                                 F.col("__total").cast("double")).alias("share")))
+    return (sums.withColumn("total", total)
+            .unpivot(["airline_code", "total"], [name for name, _ in CAUSES], "cause", "minutes")
+            .select("airline_code", "cause", F.col("minutes").cast("long").alias("minutes"),
+                    F.try_divide(F.col("minutes").cast("double"), F.col("total").cast("double")).alias("share")))
 
 
 def airport_congestion(stg: DataFrame) -> DataFrame:
@@ -133,18 +131,10 @@ def delay_cube(stg: DataFrame) -> DataFrame:
     for label, keys in CUBE_SETS.items():
         cond = F.col("__gid") == _grouping_id_of(keys)
         expr = F.when(cond, label) if expr is None else expr.when(cond, label)
-    agg = (stg.select(*CUBE_KEYS, "arrival_delay")
-           .groupBy(*CUBE_KEYS)
-           .agg(F.count(F.lit(1)).alias("flights"),
-                F.count_if(F.col("arrival_delay") >= 15).alias("delayed_flights"),
-                F.sum(F.col("arrival_delay").cast("long")).alias("__sum"),
-                F.count("arrival_delay").alias("__n")))
-    # Pre-aggregated at the finest grain above, then rolled up per set.
-    rolled = agg.groupingSets(
-        [[F.col(k) for k in keys] for keys in CUBE_SETS.values()], *CUBE_KEYS
-    ).agg(F.sum("flights").alias("flights"), F.sum("delayed_flights").alias("delayed_flights"),
-          F.sum("__sum").alias("total_arrival_delay"), F.sum("__n").alias("__n"),
-          F.grouping_id(*CUBE_KEYS).alias("__gid"))
+    rolled = stg.groupingSets([[F.col(k) for k in keys] for keys in CUBE_SETS.values()], *CUBE_KEYS).agg(
+        F.count("*").alias("flights"), F.count_if(F.col("arrival_delay") >= 15).alias("delayed_flights"),
+        F.sum(F.col("arrival_delay").cast("long")).alias("total_arrival_delay"),
+        F.count("arrival_delay").alias("__n"), F.grouping_id(*CUBE_KEYS).alias("__gid"))
     return rolled.select(
         expr.alias("grouping"), *CUBE_KEYS,
         F.col("flights").cast("long").alias("flights"),

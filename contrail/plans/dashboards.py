@@ -13,47 +13,57 @@ from .star import LIVE_STAGED_SQL, live_flights
 
 def delay_kpis(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Total and mean departure, arrival and security delay per airline and quarter."""
-    return D.delay_kpis(live_flights(spark, tables_dir))
+    return D.delay_kpis(live_flights(
+        spark, tables_dir, "airline_code", "flight_date", "departure_delay", "arrival_delay", "security_delay"))
 
 
 def on_time_performance(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Share of completed flights less than 15 minutes late per airline and month."""
-    return D.on_time_performance(live_flights(spark, tables_dir))
+    return D.on_time_performance(live_flights(
+        spark, tables_dir, "airline_code", "flight_date", "is_cancelled", "is_diverted", "arrival_delay"))
 
 
 def disruption_breakdown(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Cancellations by reason and diversions per airline and month."""
-    return D.disruption_breakdown(live_flights(spark, tables_dir))
+    return D.disruption_breakdown(live_flights(
+        spark, tables_dir, "airline_code", "flight_date", "is_cancelled", "cancellation_reason", "is_diverted"))
 
 
 def delay_causes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Minutes and share of the five delay causes per airline."""
-    return D.delay_causes(live_flights(spark, tables_dir))
+    return D.delay_causes(live_flights(
+        spark, tables_dir, "airline_code", *[column for _, column in D.CAUSES]))
 
 
 def airport_congestion(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Departures, arrivals and mean taxi times per airport and hour."""
-    return D.airport_congestion(live_flights(spark, tables_dir))
+    return D.airport_congestion(live_flights(
+        spark, tables_dir, "origin_airport_code", "destination_airport_code", "actual_departure_time",
+        "actual_arrival_time", "taxi_out_time", "taxi_in_time"))
 
 
 def delay_cube(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Arrival-delay measures by airline, airport, route, date and in total."""
-    return D.delay_cube(live_flights(spark, tables_dir))
+    return D.delay_cube(live_flights(
+        spark, tables_dir, *D.CUBE_KEYS, "arrival_delay"))
 
 
 def cancellation_spikes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Airport days with a cancellation rate above 3x the trailing 7-day mean."""
-    return D.cancellation_spikes(live_flights(spark, tables_dir))
+    return D.cancellation_spikes(live_flights(
+        spark, tables_dir, "origin_airport_code", "flight_date", "is_cancelled"))
 
 
 def delay_percentiles_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Approximate p50/p90/p99 arrival delay per airline."""
-    return D.delay_percentiles_approx(live_flights(spark, tables_dir))
+    return D.delay_percentiles_approx(live_flights(
+        spark, tables_dir, "airline_code", "arrival_delay"))
 
 
 def route_count_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Approximate distinct routes per airline and month."""
-    return D.route_count_approx(live_flights(spark, tables_dir))
+    return D.route_count_approx(live_flights(
+        spark, tables_dir, "airline_code", "flight_date", "origin_airport_code", "destination_airport_code"))
 
 
 # The same tables stated in SQL (DuckDB dialect), used to test the jobs.

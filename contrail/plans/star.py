@@ -10,8 +10,10 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ..operators import changes, dimensions, facts, staging
+from ..schemas import FLIGHT_NAMES
 from ..sources.tables import read_table
 
 FACT_AS_OF = dt.date(2025, 12, 31)
@@ -31,10 +33,19 @@ def cdc_latest(spark: SparkSession, tables_dir: str) -> DataFrame:
     return changes.cdc_latest(raw_flights(spark, tables_dir))
 
 
-def live_flights(spark: SparkSession, tables_dir: str, keep_id: bool = False) -> DataFrame:
-    """Staged rows of the live flights (one per id)."""
-    live = changes.latest_changes(raw_flights(spark, tables_dir), prunable=True)
-    return staging.stage_flights(live, keep_id=keep_id)
+def live_flights(spark: SparkSession, tables_dir: str, *columns: str) -> DataFrame:
+    """Chosen staged columns of the live flights (one row per id); the scan reads only what they need."""
+    raw = raw_flights(spark, tables_dir).where(F.col("id").isNotNull())
+    wanted = [F.expr(expr).alias(name) for name, expr in staging.STAGED_EXPRESSIONS if name in columns]
+    deleted = changes.is_delete(F.col("isDelete"), F.col("operation"))
+    rows = raw.select("id", F.struct("event_time", "ingestion_time").alias("__order"), deleted.alias("__deleted"), *wanted)
+    return (changes.newest_per_key(rows, ["id"], [F.col("__order")], ["__deleted", *columns])
+            .where(~F.col("__deleted")).select(*columns))
+
+
+def flight_version_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every version of each flight and when it was current."""
+    return changes.version_history(raw_flights(spark, tables_dir))
 
 
 def dim_origin(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -192,3 +203,14 @@ LEFT JOIN st ON s.is_cancelled = st.is_cancelled AND s.is_diverted = st.is_diver
 
 FACT_FLIGHTS_SQL = _fact_sql(STAGE_FLIGHTS_SQL, match_reason=True)
 FACT_FLIGHTS_STATUS_FANOUT_SQL = _fact_sql(STAGE_FLIGHTS_SQL, match_reason=False)
+
+FLIGHT_VERSION_HISTORY_SQL = f"""WITH once AS (
+  SELECT * FROM raw_flights WHERE id IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY id, event_time ORDER BY ingestion_time DESC NULLS LAST) = 1),
+spans AS (SELECT *, lead(event_time) OVER w AS until,
+    NOT (coalesce(isDelete, false) OR coalesce(operation = 'd', false)) AS alive
+  FROM once WINDOW w AS (PARTITION BY id ORDER BY event_time NULLS FIRST))
+SELECT id, CAST(row_number() OVER (PARTITION BY id ORDER BY event_time NULLS FIRST) AS INTEGER) AS version,
+  make_timestamptz(event_time * 1000) AS valid_from, make_timestamptz(until * 1000) AS valid_to,
+  {', '.join(FLIGHT_NAMES)}, operation
+FROM spans WHERE alive"""

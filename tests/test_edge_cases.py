@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 
 from contrail.functions import flight as X
 from contrail.operators import dimensions, facts, quality, routes, staging
-from contrail.sources.keyed_table import KeyedTable
 
 
 def test_decoders(spark):
@@ -92,16 +91,6 @@ def test_relationships_and_non_negative(spark):
     assert got == [("b", 2)]
 
 
-def test_keyed_table_upserts_and_replays(spark, tmp_path):
-    t = KeyedTable(spark, str(tmp_path / "kt"), ["k"])
-    a = spark.createDataFrame([(1, "a"), (2, "b"), (None, "x")], "k int, v string")
-    assert t.upsert(a, write_id=0) == 0
-    assert t.upsert(a, write_id=0) is None          # replay of the same batch
-    t.upsert(spark.createDataFrame([(2, "c"), (3, "d")], "k int, v string"),
-             deleted=F.col("k") == 3)
-    assert sorted(tuple(r) for r in t.read().collect()) == [(1, "a"), (2, "c")]
-
-
 def test_staging_keeps_blanks_and_unicode_case(spark):
     raw = spark.createDataFrame([("Ärzö City, ÉX ", "ÉTAT")], "origin_city_name string, origin_state_nm string")
     exprs = dict(staging.STAGED_EXPRESSIONS)

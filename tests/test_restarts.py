@@ -1,71 +1,130 @@
-"""Tables survive failed writes, replays, new checkpoints and second runs."""
+"""Stored results survive failed writes, replays, new checkpoints, late files and second runs."""
+
+import datetime as dt
 
 import pytest
 from pyspark.sql import functions as F
 
-from contrail.plans import warehouse
-from contrail.sources.keyed_table import KeyedTable
+from contrail.plans import operational, warehouse
+from contrail.schemas import LANDED_SCHEMA, struct_of
+from contrail.sources.batches import newest_rows, read_batches, write_batch
 from contrail.sources.messages import stream_message_files
-from contrail.sources.write_log import WriteLog
+from contrail.sources.text_files import numbered_lines
 from contrail.streaming import keyed_sinks, topic_table
 from helpers import sf_dir
+from pyspark.sql import types as T
 
 DONE = {"availableNow": True}
+PAIR = struct_of([("id", T.IntegerType()), ("v", T.IntegerType())])
 
 
-def values(table):
-    return {(r.id, r.v) for r in table.read().collect()}
-
+def test_a_repeated_batch_replaces_its_own_rows(spark, tmp_path):
+    path = str(tmp_path / "t")
 
-def test_a_failed_write_does_not_block_its_retry(spark, tmp_path):
-    table = KeyedTable(spark, str(tmp_path / "t"), ["id"])
-    table.upsert(spark.createDataFrame([(1, 1), (2, 1)], "id int, v int"), "batch 0")
+    def write(batch, *rows, writer="job"):
+        write_batch(spark.createDataFrame(rows, PAIR), path, batch, writer)
+    assert newest_rows(spark, path, PAIR, ["id"]).count() == 0
+    write(0, (1, 1), (2, 1))
     broken = spark.range(1).select(F.lit(2).alias("id"), F.raise_error("lost").cast("int").alias("v"))
     with pytest.raises(Exception, match="lost"):
-        table.upsert(broken, "batch 1")
-    assert values(table) == {(1, 1), (2, 1)}
-    again = spark.createDataFrame([(2, 2)], "id int, v int")
-    assert table.upsert(again, "batch 1") == 1
-    assert table.upsert(again, "batch 1") is None
-    assert values(table) == {(1, 1), (2, 2)}
-
-
-def test_reads_start_from_the_compacted_rows(spark, tmp_path):
-    table = KeyedTable(spark, str(tmp_path / "t"), ["id"], ["v"], compact_every=3)
-    for v in (5, 6, 7, 4):
-        table.upsert(spark.createDataFrame([(1, v), (v, v)], "id int, v int"), f"batch {v}",
-                     deleted=F.col("id") == 6)
-    assert values(table) == {(1, 7), (5, 5), (7, 7), (4, 4)}
-    assert len(table._current_writes()) == 1
-    table.upsert(spark.createDataFrame([(6, 3), (1, 8)], "id int, v int"))
-    assert values(table) == {(1, 8), (5, 5), (7, 7), (4, 4)}
-    assert table.upsert(spark.createDataFrame([(1, 9)], "id int, v int"), "batch 5") is None
+        write_batch(broken, path, 1)
+    for _ in range(2):
+        write(1, (2, 2))
+    write(0, (3, 9), writer="another checkpoint")
+    assert read_batches(spark, path, PAIR).count() == 4
+    assert {tuple(r) for r in newest_rows(spark, path, PAIR, ["id"]).collect()} == {(1, 1), (2, 2), (3, 9)}
+    write(2, (2, 1))
+    assert {tuple(r) for r in newest_rows(spark, path, PAIR, ["id"], ("v",)).collect()} == {(1, 1), (2, 2), (3, 9)}
 
 
 def test_a_new_checkpoint_adds_all_of_its_batches(spark, tmp_path):
     rows = spark.read.parquet(f"{sf_dir('0.001')}/change_messages.parquet")
-    table = KeyedTable(spark, str(tmp_path / "t"), ["id"], keyed_sinks.LIVE_ORDER)
+    path = str(tmp_path / "t")
     for part in (0, 1):
         source = str(tmp_path / f"source{part}")
         rows.where(F.col("offset") % 2 == part).write.parquet(source)
         keyed_sinks.run_until_done(keyed_sinks.live_state_query(
-            stream_message_files(spark, source), table, str(tmp_path / f"checkpoint{part}"), trigger=DONE))
+            stream_message_files(spark, source), path, str(tmp_path / f"checkpoint{part}"), trigger=DONE))
     whole = keyed_sinks.valid_changes(rows).select("id").distinct().count()
-    assert table.read(keep_deleted=True).count() == whole
+    assert read_batches(spark, path, keyed_sinks.LIVE_SCHEMA).select("id").distinct().count() == whole
 
 
-def test_no_flushed_file_exceeds_its_limits(spark, tmp_path):
-    source, path = f"{sf_dir('0.01')}", str(tmp_path / "t")
-    keyed_sinks.run_until_done(topic_table.topic_table_query(
-        stream_message_files(spark, source, "change_messages.parquet"), "ground-telemetry", path,
-        str(tmp_path / "checkpoint"), trigger=DONE, max_messages=20))
-    log = WriteLog(spark, path)
-    files = log.read(log.committed()).groupBy(F.input_file_name()).count()
-    assert files.agg(F.max("count")).first()[0] <= 20
+def test_flushes_keep_their_limits(spark, tmp_path):
+    source = f"{sf_dir('0.01')}"
     wanted = spark.read.parquet(f"{source}/change_messages.parquet").where("topic = 'ground-telemetry'")
-    got = topic_table.read_topic_table(spark, path)
-    keys = ["partition", "offset"]
-    assert got.count() == wanted.count() and wanted.select(keys).exceptAll(got.select(keys)).isEmpty()
+    for limit in ({"max_messages": 20}, {"max_bytes": 2000}):
+        path = str(tmp_path / next(iter(limit)))
+        keyed_sinks.run_until_done(topic_table.topic_table_query(
+            stream_message_files(spark, source, "change_messages.parquet"), "ground-telemetry", path,
+            f"{path}-checkpoint", trigger=DONE, **limit))
+        flushes = spark.read.parquet(path).join(wanted.select("partition", "offset", F.octet_length("value").alias("size")),
+                                                ["partition", "offset"]).groupBy("flush")
+        sizes = flushes.agg(F.count("*").alias("n"), F.sum("size").alias("bytes"), F.max("size").alias("longest")).collect()
+        assert len(sizes) > 1
+        assert all(s.n <= 20 if "max_messages" in limit else s.bytes < 2000 + s.longest for s in sizes)
+        got = topic_table.read_topic_table(spark, path).select("partition", "offset")
+        assert got.count() == wanted.count() and wanted.select("partition", "offset").exceptAll(got).isEmpty()
+
+
+def test_one_long_message_does_not_split_the_others(spark):
+    rows = spark.range(500).selectExpr("0 partition", "id offset", "if(id = 7, 5000, 1) __bytes")
+    assert topic_table.with_flushes(rows, 10_000, 5000).select("flush").distinct().count() == 2
+
+
+def test_a_topic_without_messages_gives_an_empty_table(spark, tmp_path):
+    path = str(tmp_path / "t")
+    keyed_sinks.run_until_done(topic_table.topic_table_query(
+        stream_message_files(spark, sf_dir("0.001"), "change_messages.parquet"), "no-such-topic", path,
+        f"{path}-checkpoint", trigger=DONE))
+    assert topic_table.read_topic_table(spark, path).count() == 0
+
+
+def test_lines_are_numbered_across_splits(spark, tmp_path):
+    files = {"b.csv": [f"line {i}\r" for i in range(3000)], "a.csv": ["only", "", "é"], "skip.txt": ["x"]}
+    for name, lines in files.items():
+        (tmp_path / name).write_text("\n".join(lines) + "\n", newline="")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", 4000)
+    try:
+        got = numbered_lines(spark, str(tmp_path), str(tmp_path / "stored")).collect()
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert sorted(map(tuple, got)) == sorted(
+        (name, i, line) for name in ("a.csv", "b.csv") for i, line in enumerate(files[name], 1))
+
+
+def test_insert_batches_are_exact(spark):
+    rows = spark.range(0, 1203, 1, 7).withColumnRenamed("id", "place")
+    sizes = operational.in_batches(rows, ["place"], 100).groupBy(F.spark_partition_id()).agg(
+        F.count("*").alias("n"), F.min("place").alias("first")).orderBy("first").collect()
+    assert [(s.n, s.first) for s in sizes] == [(100, 100 * i) for i in range(12)] + [(3, 1200)]
+
+
+def test_a_failed_load_does_not_block_the_next(spark, tmp_path):
+    table = operational.OperationalTable(spark, str(tmp_path))
+    good = operational.flight_csv_import(spark, sf_dir("0.001"))
+    with pytest.raises(Exception, match="lost"):
+        table.overwrite(good.withColumn("year", F.raise_error("lost").cast("long")))
+    table.overwrite(good)
+    assert table.count() == good.count() > 0
+
+
+def test_late_files_never_revive_a_deleted_flight(spark, tmp_path):
+    """Five made-up changes of two flights, copied in an order of their own."""
+    wh, stage = warehouse.Warehouse(spark, str(tmp_path / "warehouse")), str(tmp_path / "stage")
+
+    def copy(*rows):
+        times = {"ingestion_time": F.timestamp_seconds("event_time"), "isDelete": F.col("operation") == "d"}
+        made = spark.createDataFrame(rows, "id long, event_time long, operation string, dest_city_name string").withColumns(times)
+        made.select(*[(F.col(f.name) if f.name in made.columns else F.lit(None)).cast(f.dataType).alias(f.name)
+                      for f in LANDED_SCHEMA]).coalesce(1).write.mode("append").parquet(stage)
+        warehouse.copy_new_files(spark, stage, wh.raw_path, wh.raw_checkpoint)
+        warehouse.merge_new_rows(wh, dt.date(2025, 12, 31))
+        cities = wh.dims()["dim_destination"]
+        return {(r.id, r.city) for r in wh.fact().join(cities, "destination_id", "left").select("id", "city").collect()}
+    assert copy((1, 30, "d", "gone"), (2, 20, "u", "second")) == {(2, None)}      # no state: no match
+    assert copy((1, 10, "c", "early"), (2, 10, "c", "early")) == {(2, None)}
+    assert [r.city for r in wh.dims()["dim_destination"].collect()] == ["second"]
+    assert {i for i, _ in copy((1, 40, "c", "again"))} == {1, 2}
 
 
 def test_the_staging_view_follows_the_raw_folder(spark, tmp_path):
@@ -80,8 +139,22 @@ def test_the_staging_view_follows_the_raw_folder(spark, tmp_path):
 
 def test_a_second_nightly_run_changes_nothing(spark, tmp_path):
     wh = warehouse.Warehouse(spark, str(tmp_path / "warehouse"))
-    runs = [warehouse.nightly_run(spark, wh, sf_dir("0.001"), "raw_flights.parquet", warehouse.NIGHTLY_NOW)
-            for _ in range(2)]
-    assert runs[1]["report"].count() == 17
-    assert runs[0]["fact"].exceptAll(runs[1]["fact"]).isEmpty()
-    assert runs[1]["fact"].count() == runs[0]["fact"].count()
+    seen = []
+    for _ in range(2):
+        warehouse.nightly_run(wh, sf_dir("0.001"), "raw_flights.parquet", warehouse.NIGHTLY_NOW)
+        assert warehouse.recorded_report(wh, warehouse.NIGHTLY_NOW).count() == 17
+        seen.append([sorted(map(tuple, wh.fact().collect()), key=str), {n: d.count() for n, d in wh.dims().items()}])
+    assert seen[0] == seen[1]
+    assert seen[0][1]["dim_date"] == 1095 and seen[0][1]["dim_time"] == 1440
+
+
+def test_publishing_again_keeps_tables_of_others(spark, tmp_path):
+    rows = spark.range(3)
+    for run in ("first", "second"):
+        warehouse.publish_tables(spark, str(tmp_path / run), {"published": rows}, "mart_test")
+        assert spark.table("mart_test.published").count() == 3
+        rows = spark.range(3, 6)
+    spark.sql("CREATE TABLE mart_test.own USING parquet AS SELECT 1 AS x")
+    with pytest.raises(ValueError, match="own"):
+        warehouse.publish_tables(spark, str(tmp_path / "third"), {"own": rows}, "mart_test")
+    assert spark.table("mart_test.own").count() == 1

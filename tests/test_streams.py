@@ -1,10 +1,13 @@
 """Streaming jobs: stream equals batch, and restarts resume without loss or repeats."""
 
+import json
+
+import pytest
 from pyspark.sql import functions as F
 
 from contrail.operators import messages as M
 from contrail.plans import changes, streams
-from contrail.sources.keyed_table import KeyedTable
+from contrail.schemas import PAYLOAD_FIELDS
 from contrail.sources.messages import stream_message_files
 from contrail.streaming import keyed_sinks, landing
 from helpers import sf_dir
@@ -32,31 +35,101 @@ def _split_source(spark, d, tmp_path):
 
 def test_landing_restart_keeps_every_message_once(spark, tmp_path):
     d = sf_dir("0.01")
-    first, second = _split_source(spark, d, tmp_path)
-    source = str(tmp_path / "source")
-    paths = (str(tmp_path / "landed"), str(tmp_path / "dead"), str(tmp_path / "ckpt"))
-    spark.read.parquet(first).write.parquet(source)
-    run1 = landing.run_landing_until_done(stream_message_files(spark, source), *paths)
-    spark.read.parquet(second).write.mode("append").parquet(source)
-    run2 = landing.run_landing_until_done(stream_message_files(spark, source), *paths)
-    landed = spark.read.parquet(paths[0]).drop("ingestion_time")
+    source, run = str(tmp_path / "source"), landing.Landing(str(tmp_path / "landing"))
+    for part in _split_source(spark, d, tmp_path):
+        spark.read.parquet(part).write.mode("append").parquet(source)
+        landing.land_available(stream_message_files(spark, source, max_files_per_trigger=2), run)
+    landed = landing.change_log(spark, run).drop("ingestion_time")
     _same(landed, changes.landed_batch(spark, d).drop("ingestion_time"))
-    _same(spark.read.parquet(paths[1]), changes.dead_letter_split(spark, d))
-    tombstones = changes.tombstone_handling(spark, d).count()
-    assert run1.tombstones + run2.tombstones == tombstones
+    _same(spark.read.parquet(run.path("dead_letters")), changes.dead_letter_split(spark, d))
+    counts = landing.reconcile(spark, run)
+    assert counts.agg(F.sum("tombstones")).first()[0] == changes.tombstone_handling(spark, d).count()
+    _same(counts, streams.landing_reconciliation(spark, d))
+    spark.read.parquet(run.path("landed")).limit(1).write.parquet(str(tmp_path / "stray"))
+    spark.read.parquet(str(tmp_path / "stray")).write.mode("append").parquet(run.path("recovered"))
+    assert landing.reconcile(spark, run).count() == 3      # recovered rows are no landed messages
+
+
+def test_lost_rows_are_noticed(spark, tmp_path):
+    run = landing.Landing(str(tmp_path))
+    landing.land_available(stream_message_files(spark, sf_dir("0.001"), "change_messages.parquet"), run)
+    elsewhere = landing.Landing(str(tmp_path / "other"))
+    spark.read.parquet(run.path("receipts")).write.partitionBy("written_by", "batch").parquet(elsewhere.path("receipts"))
+    with pytest.raises(landing.Unaccounted):
+        landing.reconcile(spark, elsewhere)
+
+
+def test_dead_letters_are_replayed_once(spark, tmp_path):
+    run = landing.Landing(str(tmp_path))
+    landing.land_available(stream_message_files(spark, sf_dir("0.01"), "change_messages.parquet"), run)
+    before = landing.change_log(spark, run).count()
+    for _ in range(2):
+        landing.replay_dead_letters(spark, run)
+        recovered, remaining = (spark.read.parquet(run.path(n)) for n in ("recovered", "remaining_dead_letters"))
+        assert landing.change_log(spark, run).count() == before + recovered.count() > before
+        keys = ["partition", "offset"]
+        _same(recovered.select(keys).unionByName(remaining.select(keys)),
+              spark.read.parquet(run.path("dead_letters")).select(keys))
+
+
+def test_which_drifted_messages_are_readable(spark):
+    """The payloads are made up for the test."""
+    fields = {n: None for n, _ in PAYLOAD_FIELDS} | {"id": 1, "__op": "u", "__source_ts_ms": 5, "cancelled": 0}
+
+    def letter(*without, **values):
+        return json.dumps({"schema": {}, "payload": {k: v for k, v in (fields | values).items() if k not in without}})
+    letters = [letter(tail="x"), letter("taxi_in"), letter(tail="x", id=None), letter(tail=[1], cancelled=2 ** 40),
+               letter(tail="x", taxi_in="4"), letter(tail={"a": 1}, dep_delay=4), letter("id"), letter("id", ID=4),
+               letter(tail="x", year=4.5), letter(Dest="x", dest="é"), letter(tail="x", __op=None)]
+    rows = [(0, i, text, "drift") for i, text in enumerate(letters)] + [(0, 90, letter(), "type"), (0, 91, "{", "malformed")]
+    judged = M.tolerant(spark.createDataFrame(rows, "partition int, offset long, value string, reason string"))
+    got = {r.offset: r for r in M.recovered_rows(judged).collect()}
+    assert sorted(got) == [0, 1, 5, 9]
+    assert (got[5].dep_delay, got[9].dest, got[1].taxi_in, got[0].operation) == (4.0, "é", None, "u")
 
 
 def test_live_state_does_not_depend_on_batches(spark, tmp_path):
     d = sf_dir("0.01")
     first, second = _split_source(spark, d, tmp_path)
-    source = str(tmp_path / "source")
-    table = KeyedTable(spark, str(tmp_path / "state"), ["id"], keyed_sinks.LIVE_ORDER)
+    source, path = str(tmp_path / "source"), str(tmp_path / "state")
     for part in (second, first):          # later offsets arrive first
         spark.read.parquet(part).write.mode("append").parquet(source)
         keyed_sinks.run_until_done(keyed_sinks.live_state_query(
-            stream_message_files(spark, source), table, str(tmp_path / "ckpt"),
-            trigger={"availableNow": True}))
-    _same(keyed_sinks.read_live_state(table), streams.live_flight_state_stream(spark, d))
+            stream_message_files(spark, source), path, str(tmp_path / "ckpt"), trigger={"availableNow": True}))
+    _same(keyed_sinks.read_live_state(spark, path), streams.live_flight_state_stream(spark, d))
+
+
+def test_ties_of_live_flights_go_to_the_greater_partition(spark, tmp_path):
+    change = (spark.read.parquet(f"{sf_dir('0.001')}/change_messages.parquet")
+              .where((F.col("topic") == M.FLIGHT_TOPIC) & F.col("value").cast("string").rlike('"__op": ?"c"'))
+              .limit(1).select("key", "value", "topic", "timestamp", "timestampType", F.lit(7).cast("long").alias("offset")))
+    for order in ((0, 2, 1), (2, 1, 0)):
+        source, path = (str(tmp_path / f"{name}{order[0]}") for name in ("source", "state"))
+        for partition in order:
+            text = F.regexp_replace(F.col("value").cast("string"), r'"dest": ?"[^"]*"', f'"dest": "P{partition}"')
+            (change.withColumns({"partition": F.lit(partition), "value": text.cast("binary")})
+             .write.mode("append").parquet(source))
+            keyed_sinks.run_until_done(keyed_sinks.live_state_query(
+                stream_message_files(spark, source), path, f"{path}-checkpoint", trigger={"availableNow": True}))
+        assert [r.dest for r in keyed_sinks.read_live_state(spark, path).collect()] == ["P2"]
+
+
+def test_late_changes_are_dropped_and_old_windows_leave_the_state(spark, tmp_path):
+    """Four files of made-up flights; the third brings changes that are too late."""
+    schema = "at timestamp, origin string, dest string, arr_delay double, taxi_out double, taxi_in double, air_time double, cancelled int"
+    source, path = str(tmp_path / "source"), str(tmp_path / "routes")
+    files = [[("10:00:00", "A")], [("10:30:00", "B")], [("10:01:00", "LATE"), ("10:26:00", "C"), ("10:24:00", "LATE2")],
+             [("11:00:00", "D")]]
+    for rows in files:
+        (spark.createDataFrame([(f"2025-07-01 {at}", name) for at, name in rows], "at string, origin string")
+         .selectExpr("cast(at as timestamp) at", "origin", "'X' dest", "1D arr_delay", "1D taxi_out", "1D taxi_in",
+                     "1D air_time", "0 cancelled").coalesce(1).write.mode("append").parquet(source))
+        query = keyed_sinks.route_window_query(
+            spark.readStream.schema(schema).parquet(source), F.col("at"), path, str(tmp_path / "checkpoint"),
+            watermark="5 minutes", trigger={"availableNow": True})
+        keyed_sinks.run_until_done(query)
+    assert {r.origin for r in keyed_sinks.read_routes(spark, path).collect()} == {"A", "B", "C", "D"}
+    assert query.lastProgress["stateOperators"][0]["numRowsTotal"] == 1
 
 
 def test_live_state_is_newest_valid_change(spark):
