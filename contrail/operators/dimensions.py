@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions import flight as X
+from ..session import new_work_dir
 from .sequence import assign_sequence
 
 # Natural keys and id names of the derived dimensions, in numbering order.
@@ -71,6 +72,23 @@ def distinct_members(staged: DataFrame, spec: dict) -> DataFrame:
             .distinct())
 
 
+def members_once(staged: DataFrame) -> dict[str, DataFrame]:
+    """The natural keys of every derived dimension, found in one pass over ``staged`` and stored.
+
+    Each has the staged columns of its dimension, so it can stand in for ``staged``.
+    """
+    width = max(len(spec["source"]) for spec in DIMENSIONS.values())
+    keys = F.array(*[F.struct(F.lit(name).alias("dimension"), *[
+        (F.col(spec["source"][i]) if i < len(spec["source"]) else F.lit(None).cast("string")).alias(f"part{i}")
+        for i in range(width)]) for name, spec in DIMENSIONS.items()])
+    path = f"{new_work_dir(staged.sparkSession, 'members')}/members"
+    staged.select(F.inline(keys)).distinct().write.parquet(path)
+    found = staged.sparkSession.read.parquet(path)
+    return {name: found.where(F.col("dimension") == name).select(
+        *[F.col(f"part{i}").alias(source) for i, source in enumerate(spec["source"])])
+        for name, spec in DIMENSIONS.items()}
+
+
 def build_dimension(staged: DataFrame, spec: dict) -> DataFrame:
     """Members numbered 1..n in natural-key order (code point, NULLs last)."""
     members = distinct_members(staged, spec)

@@ -66,11 +66,8 @@ def dim_flight_status(spark: SparkSession, tables_dir: str) -> DataFrame:
 def build_fact(spark: SparkSession, staged: DataFrame, match_reason: bool = True,
                as_of: dt.date = FACT_AS_OF, keep_id: bool = False,
                dims: dict[str, DataFrame] | None = None) -> DataFrame:
-    dims = dims or {
-        "dim_origin": dimensions.dim_origin(staged),
-        "dim_destination": dimensions.dim_destination(staged),
-        "dim_flight_status": dimensions.dim_flight_status(staged),
-    }
+    dims = dims or {name: dimensions.build_dimension(members, dimensions.DIMENSIONS[name])
+                    for name, members in dimensions.members_once(staged).items()}
     return facts.fact_flights(
         staged, dimensions.dim_date(spark, as_of=as_of), dimensions.dim_time(spark),
         dims["dim_origin"], dims["dim_destination"], dims["dim_flight_status"],

@@ -232,8 +232,8 @@ def merge_changes(wh: Warehouse, raw: DataFrame, as_of: dt.date, batch: int, wri
     newer = spark.read.parquet(f"{folder}/newer")
     dead = changes.is_delete(F.col("isDelete"), F.col("operation"))
     staged = staging.stage_flights(newer.where(~dead), keep_id=True)
-    dims = {name: merge_dimension(spark, wh.dim_path(name), staged, spec)
-            for name, spec in dimensions.DIMENSIONS.items()}
+    dims = {name: merge_dimension(spark, wh.dim_path(name), members, dimensions.DIMENSIONS[name])
+            for name, members in dimensions.members_once(staged).items()}
     dates = store_generated(spark, wh.dim_path("dim_date"), dimensions.dim_date(spark, as_of=as_of), "date_day")
     times = store_generated(spark, wh.dim_path("dim_time"), dimensions.dim_time(spark), "time_id")
     fact = facts.fact_flights(staged, dates.where(F.col("date_day") <= F.lit(as_of)), times, dims["dim_origin"],
