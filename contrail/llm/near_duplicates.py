@@ -87,13 +87,14 @@ def unsettled(classes: DataFrame, labels: DataFrame) -> DataFrame:
     return members.join(mixed, "band", "left_semi").select("doc_id", "label").distinct()
 
 
-def crossing_pairs(sets: DataFrame, labels: DataFrame, percent: int) -> DataFrame:
+def crossing_pairs(sets: DataFrame, labels: DataFrame, percent: int, path: str) -> DataFrame:
     """Every pair (a, b) of different components that can still be linked, by an exact prefix filter.
 
     ``sets`` is the result of :func:`full_sets`, ``labels`` has doc_id and
     label.  With the elements of all sets in one order, rarest first, two
     linked sets share one of the first few, and enough elements follow it in
-    both.  Edits of one text differ in rare elements, so few pairs pass.
+    both.  Edits of one text differ in rare elements, so few pairs pass.  These
+    first elements, which three steps read, are stored at ``path``.
     """
     elements = sets.select("doc_id", "set_key", F.size("elements").alias("size"),
                            F.explode("elements").alias("element"))
@@ -102,6 +103,7 @@ def crossing_pairs(sets: DataFrame, labels: DataFrame, percent: int) -> DataFram
     first = (elements.join(counts, "element").withColumn("place", place)
              .where((100 * (F.col("place") - 1) <= (100 - percent) * F.col("size")) & (F.col("found") > 1))
              .join(labels, "doc_id").select("element", "doc_id", "label", "size", "place"))
+    first = stored(first, path)
     # Of two components that share an element, one is not its largest; only those outside meet all others.
     mixed = (first.groupBy("element", "label").agg(F.count(F.lit(1)).alias("members"))
              .groupBy("element").agg(F.max_by("label", F.struct("members", "label")).alias("largest"),
@@ -147,7 +149,7 @@ def near_duplicates(docs: DataFrame, percent: int = 80, words: int = 5) -> DataF
     labels = smallest_reachable(found)
     apart = stored(unsettled(nodes, labels), f"{folder}/unsettled")
     sets = full_sets(docs, apart, words, f"{folder}/sets")
-    rest = stored(crossing_pairs(sets, apart, percent), f"{folder}/crossing")
+    rest = stored(crossing_pairs(sets, apart, percent, f"{folder}/first"), f"{folder}/crossing")
     more = stored(links(sets, rest, percent), f"{folder}/more-links")
     if not more.isEmpty():
         labels = smallest_reachable(found.union(more))
