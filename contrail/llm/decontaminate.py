@@ -219,7 +219,7 @@ def decontaminated(docs: DataFrame, indexes: list[Broadcast],
     whole.  All columns stay; ``n_chars``, where there is one, follows the text.
     """
     names = docs.columns
-    found = docs.select("*", F.array().cast(_SPANS).alias("benchmark_spans"))
+    found = docs.select("*", F.array().cast(_SPANS).alias("__benchmark_spans"))
     marked = found.schema
 
     def mark(index: Broadcast):

@@ -33,8 +33,8 @@ _GRAM = 32
 _BLOCK = 256
 #: Text in one index, and blocks of one anchor that an index takes; the strings of
 #: more frequent anchors are counted one by one instead.
-INDEX_BYTES = 2_000_000
-ANCHOR_BLOCKS = 20_000
+INDEX_BYTES = 1_500_000
+ANCHOR_BLOCKS = 12_000
 
 
 def _sliding(values: np.ndarray, width: int, pick) -> np.ndarray:
@@ -191,9 +191,9 @@ def kept_bytes(data: bytes, spans: list[dict]) -> tuple[bytes, int]:
 def with_spans(docs: DataFrame) -> DataFrame:
     """``docs`` and, last, the column of repeated spans of each text (null: none)."""
     names = [f"`{n}`" for n in docs.columns]
-    spans = repeated_spans(docs).withColumnRenamed("text_key", "__text_key")
+    spans = repeated_spans(docs).toDF("__text_key", "__spans")
     return (docs.withColumn("__text_key", F.xxhash64("text")).join(spans, "__text_key", "left")
-            .select(*names, F.col("spans").alias("__spans")))
+            .select(*names, "__spans"))
 
 
 def without_repeats(docs: DataFrame) -> DataFrame:

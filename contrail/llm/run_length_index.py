@@ -13,9 +13,9 @@ class RunLengthIndex:
     """Runs of the transform of some blocks, with the text positions at run ends.
 
     Suffixes are sorted by their first 512 bytes, by doubling: ranks of
-    prefixes of 8 bytes give ranks of 16, and so on.  Only where the preceding
-    byte changes from one suffix to the next, at a run's end, are the two
-    positions kept.  Everywhere else the longest match of a position is that of
+    prefixes of 8 bytes give ranks of 16, and so on; each set of ranks replaces
+    the one before it.  Only where the preceding byte changes from one suffix to
+    the next, at a run's end, are the two positions kept.  Everywhere else the longest match of a position is that of
     the position before it less one byte.
     """
 
@@ -26,34 +26,40 @@ class RunLengthIndex:
         self.starts = 1 + np.concatenate([[0], np.cumsum(sizes + 1)[:-1]])
         self.stops = self.starts + sizes
         self.size = size = int(self.stops[-1]) + 1
-        words = np.ndarray((len(joined) - 7,), ">u8", joined, strides=(1,)).astype(np.uint64)
-        self.ranks = [(8, _ranked(words))]
-        while self.ranks[-1][0] <= LONGEST:
-            width, rank = self.ranks[-1]
-            later = np.concatenate([rank[width:], np.zeros(width, rank.dtype)])
-            self.ranks.append((2 * width, _ranked(rank.astype(np.int64) << 32 | later)))
-        order = np.argsort(self.ranks[-1][1][:size])
+        self.words = np.ndarray((len(joined) - 7,), "<u8", joined, strides=(1,))
+        width, rank = 8, _ranked(np.ndarray((len(joined) - 7,), ">u8", joined, strides=(1,)).astype(np.uint64))
+        while width <= LONGEST:
+            pairs = rank.astype(np.int64)
+            pairs <<= 32
+            pairs[:-width] |= rank[width:]
+            rank, width = _ranked(pairs), 2 * width
+        del pairs
+        order = np.argsort(rank[:size])
+        del rank
         before = self.text[order - 1]
         ends = np.flatnonzero((before[1:] != before[:-1]) | (before[1:] == _SEPARATOR))
         self.upper, self.lower = order[ends], order[ends + 1]
 
     def _common(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
-        """Length of the common prefix of the suffixes at ``a`` and ``b``."""
+        """Length of the common prefix of the suffixes at ``a`` and ``b``, up to the longest match."""
         length = np.zeros(len(a), np.int64)
-        for width, rank in reversed(self.ranks[:-1]):
-            length += width * (rank[a + length] == rank[b + length])
-        going = np.ones(len(a), bool)
+        going = np.arange(len(a))
+        for at in range(0, LONGEST + 1, 8):
+            going = going[self.words[a[going] + at] == self.words[b[going] + at]]
+            if not len(going):
+                break
+            length[going] += 8
+        more = np.ones(len(a), bool)
         for _ in range(7):
-            going &= self.text[a + length] == self.text[b + length]
-            length += going
+            more &= self.text[a + length] == self.text[b + length]
+            length += more
         return length
 
     def repeats(self, least: int) -> list[list[tuple[int, int]]]:
         """For each block, the spans covered by strings of ``least`` bytes that occur elsewhere."""
-        width, rank = next((w, r) for w, r in reversed(self.ranks) if w <= least)
-        far = rank[self.upper] == rank[self.lower]
-        upper, lower = self.upper[far], self.lower[far]
-        common = self._common(upper, lower)
+        common = self._common(self.upper, self.lower)
+        far = common >= least
+        upper, lower, common = self.upper[far], self.lower[far], common[far]
         reach = np.zeros(self.size, np.int64)
         for at in (upper, lower):
             stop = np.minimum(at + common, self.stops[np.searchsorted(self.starts, at, side="right") - 1])
@@ -70,8 +76,11 @@ class RunLengthIndex:
 
 
 def _ranked(values: np.ndarray) -> np.ndarray:
+    """The place of each value among the distinct ones; ``values`` is used up."""
     order = np.argsort(values)
-    ordered = values[order]
+    values[:] = values[order]
+    place = np.zeros(len(values), np.int32)
+    np.cumsum(values[1:] != values[:-1], out=place[1:])
     rank = np.empty(len(values), np.int32)
-    rank[order] = np.cumsum(np.concatenate([[0], ordered[1:] != ordered[:-1]]))
+    rank[order] = place
     return rank

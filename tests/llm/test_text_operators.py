@@ -378,3 +378,13 @@ def test_kept_bytes_counts_runs():
     spans = [{"from": 2, "to": 4}, {"from": 4, "to": 6}, {"from": 8, "to": 9}]
     assert repeated_passages.kept_bytes(b"0123456789", spans) == (b"01679", 2)
     assert hashlib.sha256(repeated_passages.kept_bytes(b"", None)[0]).hexdigest().startswith("e3b0")
+
+
+def test_clashing_columns_stay(spark):
+    passage = " ".join(f"word{i}" for i in range(60))
+    docs = spark.createDataFrame([(i, f"{passage} end {i}", 1, "x") for i in range(2)],
+                                 "doc_id long, text string, spans int, benchmark_spans string")
+    items = spark.createDataFrame([("a", " ".join(f"word{i}" for i in range(12)))], "item_id string, text string")
+    for left in (repeated_passages.without_repeats(docs), decontaminate.decontaminated(docs, decontaminate.automata(items))):
+        assert left.columns == docs.columns
+        assert [(r.spans, r.benchmark_spans, r.text.startswith("word0")) for r in left.collect()] == [(1, "x", False)] * 2
