@@ -16,8 +16,18 @@ from contrail.session import new_work_dir
 from contrail.sources.tables import read_table
 
 
+#: Rows that go to a Python worker at once.  Texts can be long, and one executor runs all stages.
+BATCH_ROWS = 1000
+
+
+def small_batches(spark: SparkSession) -> None:
+    """Hand over texts in small Arrow batches, from now on in this session."""
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", BATCH_ROWS)
+
+
 def good_quality(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """The documents that the quality classifier accepts."""
+    small_batches(spark)
     model = compression_quality.train(docs, read_table(spark, tables_dir, "labels"))
     return compression_quality.accepted(docs, model)
 
@@ -28,6 +38,7 @@ def one_of_each_group(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
     Rows may lack a doc_id or share one, so a hash of id and text stands in for
     the id in the search.  A repeated row stays once.
     """
+    small_batches(spark)
     keyed = docs.select("*", F.xxhash64("doc_id", "text").alias("__row_key"))
     groups = near_duplicates.near_duplicates(keyed.select(F.col("__row_key").alias("doc_id"), "text"))
     members = groups.select(F.col("doc_id").alias("__row_key"), "component_id").distinct()
@@ -40,17 +51,20 @@ def one_of_each_group(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
 
 def no_repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """The documents without long passages that occur more than once."""
+    small_batches(spark)
     return repeated_passages.without_repeats(docs)
 
 
 def no_benchmark_text(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """The documents without text of the benchmark."""
+    small_batches(spark)
     return decontaminate.decontaminated(
         docs, decontaminate.automata(read_table(spark, tables_dir, "benchmark")))
 
 
 def in_sequences(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Where each piece of each document lies in the training sequences."""
+    small_batches(spark)
     return packing.packed(docs)
 
 
