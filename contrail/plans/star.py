@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import changes, dimensions, facts, staging
-from ..schemas import FLIGHT_NAMES
+from ..schemas import FLIGHT_NAMES, STAGED_NAMES
 from ..sources.tables import read_table
 
 FACT_AS_OF = dt.date(2025, 12, 31)
@@ -34,7 +34,8 @@ def cdc_latest(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def live_flights(spark: SparkSession, tables_dir: str, *columns: str) -> DataFrame:
-    """Chosen staged columns of the live flights (one row per id); the scan reads only what they need."""
+    """Chosen staged columns (default: all) of the live flights, one row per id; the scan reads only what they need."""
+    columns = columns or tuple(STAGED_NAMES)
     raw = raw_flights(spark, tables_dir).where(F.col("id").isNotNull())
     wanted = [F.expr(expr).alias(name) for name, expr in staging.STAGED_EXPRESSIONS if name in columns]
     deleted = changes.is_delete(F.col("isDelete"), F.col("operation"))
