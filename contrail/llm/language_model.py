@@ -1,15 +1,17 @@
 """Log-probabilities of texts under a word n-gram model of the corpus itself.
 
-The model is a weighted backoff automaton.  Each known word is a state.  A word
-pair seen in training is an arc to the second word's state, weighted with its
-smoothed log-probability; for any other word the failure arc leads to the
-start state, at a price, and the word is looked up there.  A text is scored in
-one traversal from left to right.
+The model is a weighted backoff automaton.  Its states are the n-grams seen in
+training that are shorter than the model's order.  A longer n-gram is an arc from
+the state of its first words, weighted with its smoothed log-probability.  Where
+a state has no arc for the next word, its failure arc leads, at a price, to the
+state without the first word.  A text is scored in one traversal from left to
+right that carries the state.
 
 Counts cover the whole corpus and are never gathered in one place.  Texts are
-kept in chunks of bounded size.  Each chunk sends its distinct words and pairs
-to the range of hashes they belong to, as packed arrays, and gets back their
-counts, which are all that its part of the automaton needs.
+kept in chunks of bounded size.  Each chunk sends its distinct n-grams to the
+range of hashes they belong to, as packed arrays, and gets back their counts,
+which are all that its part of the automaton needs.  No message is empty, so
+there are never more of them than distinct n-grams in the chunks.
 """
 
 from __future__ import annotations
@@ -18,6 +20,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,11 +32,18 @@ from .shingles import mixed, word_hashes
 
 #: Words in one chunk, about; a longer text is a chunk of its own.
 CHUNK_WORDS = 2_000_000
-#: Weight of the single-word model within the pair model, in observations.
+#: Words in the longest n-grams.
+ORDER = 3
+#: Weight of the next shorter history's model, in observations.
 PRIOR = 20.0
+#: Tokens whose arcs are looked up together.
+BLOCK = 100_000
 #: Stands for the end of a text, and so for what precedes the next one.
 _END = np.uint64(0x5BD1E9955BD1E995)
-_ONE = np.uint64(1)
+#: Keys of longer n-grams keep 56 bits; of 10^11 different ones, about one in a million shares its key.
+_KEY_BITS = ~np.uint64(0xFF)
+#: Weight of an arc that does not exist.
+_NO_ARC = 1.0
 
 _CHUNK = ("chunk long, doc_ids array<long>, trained array<boolean>, ends binary, "
           "codes binary, words binary")
@@ -71,38 +81,36 @@ def chunks(docs: DataFrame) -> DataFrame:
 
 def _packed(values: np.ndarray) -> bytes:
     """All first bytes, then all second bytes, and so on: sorted or small numbers compress well."""
-    return values.view(np.uint8).reshape(-1, values.itemsize).T.tobytes()
+    return zstandard.compress(values.view(np.uint8).reshape(-1, values.itemsize).T.tobytes(), 1)
 
 
 def _unpacked(data: bytes, kind: type) -> np.ndarray:
-    planes = np.frombuffer(data, np.uint8).reshape(np.dtype(kind).itemsize, -1)
+    planes = np.frombuffer(zstandard.decompress(data), np.uint8).reshape(np.dtype(kind).itemsize, -1)
     return np.ascontiguousarray(planes.T).view(kind).ravel()
 
 
 class _Chunk:
-    """Tokens of a chunk, and the keys of its distinct words and pairs in order.
-
-    Keys of words are even, those of pairs odd.
-    """
+    """Tokens of a chunk, and the place of each in its text."""
 
     def __init__(self, row: dict) -> None:
         self.ends = np.frombuffer(row["ends"], np.int64)
+        self.starts = np.concatenate([[0], self.ends[:-1]])
         self.codes = _unpacked(row["codes"], np.int32)
         self.words = _unpacked(row["words"], np.uint64)
-        end = np.searchsorted(self.words, _END)
-        self.before = np.concatenate([[end], self.codes[:-1]])
-        pairs = mixed(self.words * np.uint64(3))[self.before] + self.words[self.codes]
-        self.pair_keys, self.pair_of = np.unique(mixed(pairs) | _ONE, return_inverse=True)
-        keys = mixed(self.words) & ~_ONE
-        order = np.argsort(keys)
-        self.word_keys, self.word_of = keys[order], np.argsort(order)
-
-    def trained_counts(self, trained: list[bool]) -> tuple[np.ndarray, np.ndarray]:
-        sizes = np.diff(np.concatenate([[0], self.ends]))
-        weight = np.repeat(np.array(trained, float), sizes)
-        words = np.bincount(self.word_of[self.codes], weight, len(self.word_keys))
-        return words.astype(np.uint32), np.bincount(
-            self.pair_of, weight, len(self.pair_keys)).astype(np.uint32)
+        self.place = np.arange(len(self.codes)) - np.repeat(self.starts, self.ends - self.starts)
+
+    def n_grams(self, order: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """For 1 to ``order`` words: sorted keys of the distinct n-grams, and which of them ends at each token.
+
+        What precedes a text is one end.  Where an n-gram would reach back further, its key is 0.
+        """
+        yield self.words, self.codes
+        tokens = self.words[self.codes]
+        chain = tokens
+        for n in range(2, order + 1):
+            chain = mixed(np.concatenate([[_END], chain[:-1]]) * np.uint64(3)) + tokens
+            yield np.unique(np.where(self.place >= n - 2, mixed(chain) & _KEY_BITS, np.uint64(0)),
+                            return_inverse=True)
 
 
 def _bounds(keys: np.ndarray, ranges: int) -> np.ndarray:
@@ -111,20 +119,23 @@ def _bounds(keys: np.ndarray, ranges: int) -> np.ndarray:
     return np.append(np.searchsorted(keys, first), len(keys))
 
 
-def _requests(ranges: int):
+def _requests(order: int, ranges: int):
+    """Each chunk's distinct n-grams and how often its trained texts hold them, by range of hashes."""
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in batch.to_pylist():
                 chunk = _Chunk(row)
-                for keys, counts in zip((chunk.word_keys, chunk.pair_keys),
-                                        chunk.trained_counts(row["trained"])):
+                trained = np.repeat(np.array(row["trained"], float), chunk.ends - chunk.starts)
+                for n, (keys, which) in enumerate(chunk.n_grams(order), 1):
+                    counts = np.bincount(which, trained, len(keys)).astype(np.uint32)
+                    counts[keys == 0] = 0
                     bounds = _bounds(keys, ranges)
-                    spans = list(zip(bounds[:-1], bounds[1:]))
+                    parts = np.flatnonzero(np.diff(bounds))
+                    spans = [slice(bounds[p], bounds[p + 1]) for p in parts]
                     yield pa.RecordBatch.from_pydict({
-                        "chunk": [row["chunk"]] * ranges, "part": pa.array(range(ranges), pa.int32()),
-                        "pairs": [keys is chunk.pair_keys] * ranges,
-                        "keys": [_packed(keys[a:b]) for a, b in spans],
-                        "counts": [_packed(counts[a:b]) for a, b in spans]})
+                        "chunk": [row["chunk"]] * len(parts), "n": pa.array([n] * len(parts), pa.int32()),
+                        "part": pa.array(parts, pa.int32()), "keys": [_packed(keys[s]) for s in spans],
+                        "counts": [_packed(counts[s]) for s in spans]})
     return send
 
 
@@ -133,75 +144,96 @@ def _answers(table: pa.Table) -> pa.Table:
     keys = [_unpacked(k, np.uint64) for k in table["keys"].to_pylist()]
     counts = np.concatenate([_unpacked(c, np.uint32) for c in table["counts"].to_pylist()])
     distinct, place = np.unique(np.concatenate(keys), return_inverse=True)
-    total = np.bincount(place, counts, len(distinct)).astype(np.uint64)
-    words = total[(distinct & _ONE) == 0]
+    total = np.bincount(place, counts, len(distinct)).astype(np.uint32)
     ends = np.cumsum([len(k) for k in keys])
-    answers = [_packed(a) for a in np.split(total[place].astype(np.uint32), ends[:-1])]
     first = [1] + [0] * (len(keys) - 1)
     return pa.table({
-        "chunk": table["chunk"], "part": table["part"], "pairs": table["pairs"], "counts": answers,
-        "tokens": pa.array([int(words.sum()) * f for f in first], pa.int64()),
-        "types": pa.array([int((words > 0).sum()) * f for f in first], pa.int64())})
+        "chunk": table["chunk"], "n": table["n"], "part": table["part"],
+        "counts": [_packed(a) for a in np.split(total[place], ends[:-1])],
+        "tokens": pa.array([int(total.sum(dtype=np.int64)) * f for f in first], pa.int64()),
+        "types": pa.array([int((total > 0).sum()) * f for f in first], pa.int64())})
 
 
 class BackoffAutomaton:
-    """The part of the model that one chunk can reach, as arrays by word and by pair."""
-
-    def __init__(self, chunk: _Chunk, words: np.ndarray, pairs: np.ndarray, tokens: int,
-                 types: int) -> None:
-        self.chunk = chunk
-        self.seen = words[chunk.word_of].astype(float)
-        #: Arcs of the start state.
-        self.start = (self.seen + 0.5) / (tokens + 0.5 * (types + 1))
-        #: Price of each state's failure arc; a word never seen is the start state itself.
-        self.failure = PRIOR / (self.seen + PRIOR)
-        self.pairs = pairs.astype(float)
-
-    def traverse(self) -> tuple[np.ndarray, np.ndarray]:
-        """log10 probability of each token, from the start state and along the arcs."""
-        state, word = self.chunk.before, self.chunk.codes
-        alone = self.start[word]
-        # An arc's weight is what failing would give plus the share of its own observations.
-        arcs = self.pairs[self.chunk.pair_of] / (self.seen[state] + PRIOR)
-        return np.log10(alone), np.log10(self.failure[state] * alone + arcs)
-
-
-def scored(docs: DataFrame, chunk_bytes: int = 12_000_000) -> DataFrame:
+    """The part of the model that one chunk can reach.
+
+    ``counts`` holds, for 1, 2, ... words, how often the n-gram that ends at
+    each token was seen.  So a state and the next token name an arc.
+    """
+
+    def __init__(self, counts: list[np.ndarray], place: np.ndarray, tokens: int, types: int) -> None:
+        self.counts, self.tokens, self.types = counts, tokens, types
+        #: How often the state of 1, 2, ... words before each token was seen; the chunk's last token is an end.
+        self.histories = [np.where(place >= n, np.roll(c, 1), 0) for n, c in enumerate(counts[:-1])]
+
+    def arcs(self, block: slice) -> tuple[list[np.ndarray], list[np.ndarray]]:
+        """log10 weights of arcs for some tokens, and of failure arcs, from states of 0, 1, ... words.
+
+        A state never seen has no arcs, and its failure arc is free.
+        """
+        chance = (self.counts[0][block] + 0.5) / (self.tokens + 0.5 * (self.types + 1))
+        weights, failures = [np.log10(chance)], [np.zeros(len(chance))]
+        for seen, history in zip(self.counts[1:], self.histories):
+            seen, history = seen[block], history[block] + PRIOR
+            chance = (seen + PRIOR * chance) / history
+            weights.append(np.where(seen > 0, np.log10(chance), _NO_ARC))
+            failures.append(np.log10(PRIOR / history))
+        return weights, failures
+
+    def traverse(self) -> np.ndarray:
+        """log10 probability of each token, from left to right."""
+        size = len(self.counts[0])
+        longest = state = len(self.counts) - 1      # words that the state holds
+        scores = np.empty(size)
+        for start in range(0, size, BLOCK):
+            block = slice(start, start + BLOCK)
+            weights, failures = ([a.tolist() for a in kind] for kind in self.arcs(block))
+            found = []
+            for arc, failure in zip(zip(*weights), zip(*failures)):
+                price = 0.0
+                while arc[state] == _NO_ARC:
+                    price += failure[state]
+                    state -= 1
+                found.append(price + arc[state])
+                if state < longest:
+                    state += 1
+            scores[block] = found
+        return scores
+
+
+def scored(docs: DataFrame, order: int = ORDER, chunk_bytes: int = 12_000_000) -> DataFrame:
     """Score all rows with a model of those whose column ``trained`` is true.
 
     Columns: doc_id, n_tokens, n_known, train_tokens, base_score (single words
-    alone), score.  The end of a text is a token; a null text is empty.
+    alone), score (n-grams of up to ``order`` words).  The end of a text is a
+    token; a null text is empty.
     """
     folder = new_work_dir(docs.sparkSession, "language-model")
     packed = stored(chunks(docs), f"{folder}/chunks")
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     counts = stored(packed.mapInArrow(
-        _requests(1 + size // chunk_bytes),
-        "chunk long, part int, pairs boolean, keys binary, counts binary")
-        .groupBy("part").applyInArrow(_answers, "chunk long, part int, pairs boolean, counts binary, "
-                                                "tokens long, types long"), f"{folder}/counts")
-    total = counts.agg(F.sum("tokens").alias("tokens"), F.sum("types").alias("types")).first()
+        _requests(order, 1 + size // chunk_bytes), "chunk long, n int, part int, keys binary, counts binary")
+        .groupBy("n", "part").applyInArrow(_answers, "chunk long, n int, part int, counts binary, tokens long, "
+                                                     "types long"), f"{folder}/counts")
+    total = counts.where("n = 1").agg(F.sum("tokens").alias("tokens"), F.sum("types").alias("types")).first()
     tokens, types = total.tokens or 0, total.types or 0
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in batch.to_pylist():
                 chunk = _Chunk(row)
-                words, pairs = (np.concatenate([_unpacked(a["counts"], np.uint32) for a in sorted(
-                    (a for a in row["answers"] if a["pairs"] == kind), key=lambda a: a["part"])])
-                    for kind in (False, True))
-                model = BackoffAutomaton(chunk, words, pairs, tokens, types)
-                base, full = model.traverse()
-                starts = np.concatenate([[0], chunk.ends[:-1]])
-                known = (model.seen[chunk.codes] > 0).astype(np.int64)
+                answers = sorted(row["answers"], key=lambda a: a["part"])
+                seen = [np.concatenate([_unpacked(a["counts"], np.uint32) for a in answers if a["n"] == n])[which]
+                        for n, (_, which) in enumerate(chunk.n_grams(order), 1)]
+                model = BackoffAutomaton(seen, chunk.place, tokens, types)
+                base = np.log10((seen[0] + 0.5) / (tokens + 0.5 * (types + 1)))
                 yield pa.RecordBatch.from_pydict({
-                    "doc_id": pa.array(row["doc_ids"], pa.int64()), "n_tokens": chunk.ends - starts,
-                    "n_known": np.add.reduceat(known, starts),
-                    "train_tokens": np.full(len(starts), tokens),
-                    "base_score": np.add.reduceat(base, starts),
-                    "score": np.add.reduceat(full, starts)})
-    answers = counts.groupBy("chunk").agg(
-        F.collect_list(F.struct("part", "pairs", "counts")).alias("answers"))
+                    "doc_id": pa.array(row["doc_ids"], pa.int64()), "n_tokens": chunk.ends - chunk.starts,
+                    "n_known": np.add.reduceat((seen[0] > 0).astype(np.int64), chunk.starts),
+                    "train_tokens": np.full(len(chunk.starts), tokens),
+                    "base_score": np.add.reduceat(base, chunk.starts),
+                    "score": np.add.reduceat(model.traverse(), chunk.starts)})
+    answers = counts.groupBy("chunk").agg(F.collect_list(F.struct("part", "n", "counts")).alias("answers"))
     return packed.drop("trained").join(answers, "chunk").mapInArrow(
         score, "doc_id long, n_tokens long, n_known long, train_tokens long, base_score double, "
                "score double")

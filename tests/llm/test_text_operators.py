@@ -248,27 +248,42 @@ def test_fill_is_optimal():
         assert all(c <= Counter(pool)[n] for n, c in chosen.items())
 
 
-def test_language_model(spark, docs, rows, empty):
+@pytest.mark.parametrize("order", [1, 2, 3, 4])
+def test_language_model(spark, docs, rows, empty, order):
     frame = docs.selectExpr("doc_id", "text", "coalesce(doc_id % 2 = 0, true) trained")
     texts = [(r[0], r[0] is None or r[0] % 2 == 0, [*blank_words(r[1]), "\n"]) for r in rows]
-    single, pairs = Counter(), Counter()
+    seen, types = Counter(), set()
+
+    def histories(words):      # one end precedes a text
+        for i, w in enumerate(words):
+            yield ("\n", *words[:i])[max(0, i + 2 - order):], w
     for _, trained, words in texts:
         if trained:
-            single.update(words)
-            pairs.update(zip(["\n", *words], words))
-    total = sum(single.values())
-
-    def alone(w):
-        return (single[w] + 0.5) / (total + 0.5 * (len(single) + 1))
-
-    def after(h, w):
-        return (pairs[h, w] + language_model.PRIOR * alone(w)) / (single[h] + language_model.PRIOR)
-    wanted = sorted((str(i), len(w), sum(single[x] > 0 for x in w), total, sum(math.log10(alone(x)) for x in w),
-                     sum(math.log10(after(h, x)) for h, x in zip(["\n", *w], w))) for i, _, w in texts)
-    got = sorted((str(r[0]), *r[1:]) for r in language_model.scored(frame).collect())
+            types.update(words)
+            for history, w in histories(words):
+                seen.update((*history[k:], w) for k in range(len(history) + 1))
+    total = sum(seen[w,] for w in types)
+
+    def chance(history, w):
+        if not history:
+            return (seen[w,] + 0.5) / (total + 0.5 * (len(types) + 1))
+        shorter = language_model.PRIOR * chance(history[1:], w)
+        return (seen[*history, w] + shorter) / (seen[history] + language_model.PRIOR)
+    wanted = sorted((str(i), len(ws), sum(seen[w,] > 0 for w in ws), total, sum(math.log10(chance((), w)) for w in ws),
+                     sum(math.log10(chance(h, w)) for h, w in histories(ws))) for i, _, ws in texts)
+    got = sorted((str(r[0]), *r[1:]) for r in language_model.scored(frame, order, 3_000).collect())
     assert [g[:4] for g in got] == [w[:4] for w in wanted]
     assert np.allclose([g[4:] for g in got], [w[4:] for w in wanted])
-    assert language_model.scored(empty.selectExpr("doc_id", "text", "true trained")).count() == 0
+    assert language_model.scored(empty.selectExpr("doc_id", "text", "true trained"), order).count() == 0
+
+
+def test_automaton_carries_its_state_across_blocks(monkeypatch):
+    pick = np.random.default_rng(5)
+    counts = [pick.integers(1, 9, 50), pick.integers(0, 2, 50)]
+    model = language_model.BackoffAutomaton(counts, np.arange(50), 100, 10)
+    whole = model.traverse()
+    monkeypatch.setattr(language_model, "BLOCK", 7)
+    assert np.array_equal(whole, model.traverse())
 
 
 def test_benchmark_matches(spark, docs, rows):
