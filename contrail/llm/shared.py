@@ -13,6 +13,9 @@ from pyspark.sql import functions as F
 #: form feed and carriage return.
 BLANKS = r"\x20\x09-\x0D"
 
+#: Spark's setting to delete an execution's shuffle files when it ends.
+DELETE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 _LOWER = bytes(c + 32 if 65 <= c <= 90 else c for c in range(256))
 #: A-Z become lower case; every other ASCII character but letters and digits becomes a blank.
 LETTERS_ONLY = bytes(
@@ -72,12 +75,17 @@ def map_texts(docs: DataFrame, columns: list[str], schema: str,
 def stored(df: DataFrame, path: str, compression: str = "zstd") -> DataFrame:
     """``df`` written to ``path`` as Parquet and read again.
 
-    Spark deletes the shuffle files of a finished job once the driver's JVM has
-    collected the plan.  Asking for that here keeps only one phase's files on
-    the executors' disks at a time.
+    Only one phase's shuffle files stay on the executors' disks at a time:
+    Spark deletes those of the write as soon as it ends, and those of earlier
+    jobs once the driver's JVM has collected their plans, which is asked for here.
     """
     spark: SparkSession = df.sparkSession
-    df.write.option("compression", compression).parquet(path)
+    before = spark.conf.get(DELETE_SHUFFLES, "false")
+    spark.conf.set(DELETE_SHUFFLES, "true")
+    try:
+        df.write.option("compression", compression).parquet(path)
+    finally:
+        spark.conf.set(DELETE_SHUFFLES, before)
     del df
     spark._jvm.System.gc()
     return spark.read.parquet(path)
