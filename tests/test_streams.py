@@ -72,6 +72,22 @@ def test_dead_letters_are_replayed_once(spark, tmp_path):
               spark.read.parquet(run.path("dead_letters")).select(keys))
 
 
+def test_dead_letters_of_a_table_in_several_files_are_replayed(spark, tmp_path):
+    """The messages are made up for the test; each has a field that is not declared."""
+    payload = {n: None for n, _ in PAYLOAD_FIELDS} | {"__op": "u", "__source_ts_ms": 5, "cancelled": 0, "tail": "x"}
+    table = str(tmp_path / "some" / "change_messages.parquet")
+    for i in range(3):
+        text = json.dumps({"schema": {}, "payload": payload | {"id": i}})
+        (spark.range(1).select(F.lit("{}").cast("binary").alias("key"), F.lit(text).cast("binary").alias("value"),
+                               F.lit(M.FLIGHT_TOPIC).alias("topic"), F.lit(0).alias("partition"),
+                               F.lit(i).cast("long").alias("offset"), F.current_timestamp().alias("timestamp"),
+                               F.lit(0).alias("timestampType")).write.mode("append").parquet(table))
+    assert {(r.offset, r.id) for r in streams.dead_letter_replay(spark, str(tmp_path / "some")).collect()} == {
+        (0, 0), (1, 1), (2, 2)}
+    spark.read.parquet(table).limit(0).write.parquet(str(tmp_path / "none" / "change_messages.parquet"))
+    assert streams.dead_letter_replay(spark, str(tmp_path / "none")).collect() == []
+
+
 def test_which_drifted_messages_are_readable(spark):
     """The payloads are made up for the test."""
     fields = {n: None for n, _ in PAYLOAD_FIELDS} | {"id": 1, "__op": "u", "__source_ts_ms": 5, "cancelled": 0}
