@@ -28,6 +28,7 @@ from ..session import new_work_dir
 from ..sources import files
 from ..sources.batches import newest_rows, query_id, read_batches, write_batch
 from ..sources.messages import ANY_AGE
+from ..sources.tables import table_files
 
 NIGHTLY_NOW = dt.datetime(2026, 1, 1, 0, 0, 0)
 FACT_ORDER = ("event_time", "ingestion_datetime")
@@ -294,7 +295,7 @@ def nightly_on_new_warehouse(spark: SparkSession, tables_dir: str, now: dt.datet
                              staging_schema: str | None = None) -> Warehouse:
     """Run the nightly job once on a fresh warehouse fed from ``tables_dir``."""
     wh = Warehouse(spark, new_work_dir(spark, "warehouse"))
-    nightly_run(wh, tables_dir, "raw_flights.parquet", now, staging_schema=staging_schema)
+    nightly_run(wh, *table_files(spark, tables_dir, "raw_flights"), now, staging_schema=staging_schema)
     return wh
 
 

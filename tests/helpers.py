@@ -10,6 +10,8 @@ import os
 
 import duckdb
 
+from contrail.schemas import LANDED_SCHEMA
+
 TABLE_NAMES = ["raw_flights", "change_messages", "flat_flight_messages", "flight_csv_lines",
                "orders"]
 
@@ -69,3 +71,15 @@ def assert_same(df, con, sql: str):
     assert len(got) == len(want), f"row count {len(got)} != {len(want)}"
     for i, (a, b) in enumerate(zip(got, want)):
         assert a == b, f"row {i}: {a} != {b}"
+
+
+def write_flight_changes(spark, folder, *flights: dict) -> str:
+    """A raw_flights table in ``folder`` with a file for each made-up flight; returns the folder."""
+    defaults = {"year": 2025, "month": 6, "day_of_month": 1, "fl_date": 1748736000000, "event_time": 1767139200000, "operation": "c", "isDelete": False,
+                "ingestion_time": dt.datetime(2025, 12, 31, 23, tzinfo=dt.timezone.utc), "failure_count": 0,
+                "cancelled": 0, "diverted": 0}
+    for number, flight in enumerate(flights):
+        row = defaults | {"id": number} | flight
+        (spark.createDataFrame([tuple(row.get(n) for n in LANDED_SCHEMA.names)], LANDED_SCHEMA).coalesce(1)
+         .write.mode("append").parquet(f"{folder}/raw_flights.parquet"))
+    return str(folder)

@@ -11,7 +11,7 @@ from contrail.sources.batches import newest_rows, read_batches, write_batch
 from contrail.sources.messages import stream_message_files
 from contrail.sources.text_files import numbered_lines
 from contrail.streaming import keyed_sinks, topic_table
-from helpers import sf_dir
+from helpers import sf_dir, write_flight_changes
 from pyspark.sql import types as T
 
 DONE = {"availableNow": True}
@@ -148,6 +148,11 @@ def test_a_second_nightly_run_changes_nothing(spark, tmp_path):
     assert seen[0][1]["dim_date"] == 1095 and seen[0][1]["dim_time"] == 1440
 
 
+def test_the_nightly_job_takes_every_file_of_the_table(spark, tmp_path):
+    tables = write_flight_changes(spark, tmp_path, {"dep_delay": 5.0}, {"dep_delay": -2.0}, {"operation": "d", "isDelete": True})
+    assert {(r.id, r.departure_delay) for r in warehouse.nightly_star_build(spark, tables).collect()} == {(0, 5), (1, -2)}
+
+
 def test_publishing_again_keeps_tables_of_others(spark, tmp_path):
     rows = spark.range(3)
     for run in ("first", "second"):
