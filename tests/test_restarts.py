@@ -153,6 +153,14 @@ def test_the_nightly_job_takes_every_file_of_the_table(spark, tmp_path):
     assert {(r.id, r.departure_delay) for r in warehouse.nightly_star_build(spark, tables).collect()} == {(0, 5), (1, -2)}
 
 
+def test_delays_by_weekday_cover_every_file_of_the_table(spark, tmp_path):
+    """2025-06-01 was a Sunday."""
+    tables = write_flight_changes(spark, tmp_path, {"crs_dep_time": 930, "dep_delay": 5.0}, {"crs_dep_time": 1130, "dep_delay": -2.0},
+                                  {"crs_dep_time": 2200})
+    assert {tuple(r) for r in warehouse.delay_by_weekday_and_period(spark, tables).collect()} == {
+        ("Sun", "Morning", 2, 1.5, None), ("Sun", "Night", 1, None, None)}
+
+
 def test_publishing_again_keeps_tables_of_others(spark, tmp_path):
     rows = spark.range(3)
     for run in ("first", "second"):
