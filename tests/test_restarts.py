@@ -161,6 +161,13 @@ def test_delays_by_weekday_cover_every_file_of_the_table(spark, tmp_path):
         ("Sun", "Morning", 2, 1.5, None), ("Sun", "Night", 1, None, None)}
 
 
+def test_the_quality_report_covers_every_file_of_the_table(spark, tmp_path):
+    tables = write_flight_changes(spark, tmp_path, {"taxi_in": -4.0}, {"taxi_in": 4.0}, {"taxi_in": -1.0})
+    report = {r.check_name: r.failures for r in warehouse.quality_report(spark, tables).collect()}
+    assert len(report) == 17
+    assert {name: n for name, n in report.items() if n} == {"non_negative_taxi_in_time": 2}
+
+
 def test_publishing_again_keeps_tables_of_others(spark, tmp_path):
     rows = spark.range(3)
     for run in ("first", "second"):
