@@ -4,9 +4,10 @@ Every string of ``LENGTH`` bytes is filed under its anchor, the smallest hash
 of its 32-byte substrings, so equal strings have equal anchors wherever they
 stand.  Neighbouring strings with one anchor form a block.  A block that occurs
 twice is repeated as a whole and an anchor that occurs once repeats nothing;
-both are settled by counting.  The blocks of all other anchors go, anchor by
-anchor, into run-length indexes of bounded size, which find exactly the parts
-that also stand in another block.
+both are settled by counting.  So is a block that differs from all others of its
+anchor close to it.  The remaining blocks go, anchor by anchor, into run-length
+indexes of bounded size, which find exactly the parts that also stand in another
+block.
 """
 
 from __future__ import annotations
@@ -35,6 +36,8 @@ _BLOCK = 256
 #: more frequent anchors are counted one by one instead.
 INDEX_BYTES = 1_500_000
 ANCHOR_BLOCKS = 12_000
+#: Bytes of a string beside its anchor, and the steps in which they are dealt to its two sides.
+_BESIDE, _STEP = LENGTH - _GRAM, 21
 
 
 def _sliding(values: np.ndarray, width: int, pick) -> np.ndarray:
@@ -47,11 +50,11 @@ def _sliding(values: np.ndarray, width: int, pick) -> np.ndarray:
     return pick(out[:count], out[width - done:width - done + count])
 
 
-def anchored(data: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+def anchored(data: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Blocks of a text of at least ``LENGTH`` bytes.
 
-    Returns each block's first string, last string (exclusive), anchor, and
-    whether the anchor's substring occurs twice in it.
+    Returns each block's first string, last string (exclusive), anchor, whether
+    the anchor's substring occurs twice in it, and where that substring starts.
     """
     words = np.ndarray((len(data) - 7,), "<u8", data, strides=(1,)).astype(np.uint64)
     count = len(data) - _GRAM + 1
@@ -68,33 +71,32 @@ def anchored(data: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarra
     # Where a substring is the smallest of some string: its hash is the largest minimum around it.
     edge = np.zeros(width - 1, np.uint64)
     chosen = np.flatnonzero(_sliding(np.concatenate([edge, least, edge]), width, np.maximum) == grams)
-    twice = np.concatenate([[0], np.cumsum(grams[chosen][1:] == grams[chosen][:-1]), [0]])
-    first = np.searchsorted(chosen, starts)
-    last = np.searchsorted(chosen, stops + width - 2, side="right") - 1
-    inner = twice[np.maximum(last, first)] > twice[first]
+    # Blocks follow each other like their substrings; equal neighbours are one that occurs twice.
+    new = np.flatnonzero(np.concatenate([[True], grams[chosen][1:] != grams[chosen][:-1]]))
+    places, inner = chosen[new], np.diff(np.append(new, len(chosen))) > 1
     if (stops - starts).max() > _BLOCK:
         pieces = -(-(stops - starts) // _BLOCK)
         row = np.repeat(np.arange(len(starts)), pieces)
         turn = np.arange(len(row)) - np.repeat(np.cumsum(pieces) - pieces, pieces)
         cut = starts[row] + turn * _BLOCK
-        stops, starts, inner = np.minimum(cut + _BLOCK, stops[row]), cut, inner[row]
-    return starts, stops, mixed(least[starts]).view(np.int64), inner
+        stops, starts, inner, places = np.minimum(cut + _BLOCK, stops[row]), cut, inner[row], places[row]
+    return starts, stops, mixed(least[starts]).view(np.int64), inner, places
 
 
 def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    names = ["text_key", "start", "stop", "anchor", "inner", "block"]
+    names = ["text_key", "start", "stop", "anchor", "inner", "place", "block"]
     for batch in batches:
         columns: list[list] = [[] for _ in names]
         for key, text in zip(batch["text_key"].to_pylist(), batch["text"].to_pylist()):
             data = text.encode()
-            starts, stops, anchors, inner = anchored(data)
+            starts, stops, anchors, inner, places = anchored(data)
             hashes = [xxhash.xxh3_64_intdigest(data[a:b + LENGTH - 1])
                       for a, b in zip(starts.tolist(), stops.tolist())]
             for column, values in zip(columns, (np.full(len(starts), key), starts, stops, anchors,
-                                                inner, np.array(hashes, np.uint64).view(np.int64))):
+                                                inner, places - starts, np.array(hashes, np.uint64).view(np.int64))):
                 column.append(values)
         if columns[0]:
-            kinds = (np.int64, np.int32, np.int32, np.int64, bool, np.int64)
+            kinds = (np.int64, np.int32, np.int32, np.int64, bool, np.int32, np.int64)
             yield pa.RecordBatch.from_arrays(
                 [pa.array(np.concatenate(c).astype(k)) for c, k in zip(columns, kinds)], names)
 
@@ -104,18 +106,43 @@ def _texts_of_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
         rows = []
         for text, wanted in zip(batch["text"].to_pylist(), batch["wanted"].to_pylist()):
             data = text.encode()
-            rows += [(w["anchor"], w["block"], w["hot"], data[w["start"]:w["stop"] + LENGTH - 1])
+            rows += [(w["anchor"], w["block"], w["hot"], w["place"], data[w["start"]:w["stop"] + LENGTH - 1])
                      for w in wanted]
-        kinds = (pa.int64(), pa.int64(), pa.bool_(), pa.binary())
+        kinds = (pa.int64(), pa.int64(), pa.bool_(), pa.int32(), pa.binary())
         yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows), kinds)],
-                                         ["anchor", "block", "hot", "bytes"])
+                                         ["anchor", "block", "hot", "place", "bytes"])
+
+
+def _may_share(rows: dict[tuple[int, int], tuple[int | None, bytes]]) -> list[tuple[int, int]]:
+    """The blocks that can have a string in common with another one of their anchor.
+
+    Such a string holds the anchor's substring and ``_BESIDE`` more bytes, some
+    before it and some after it.  Counted in whole steps, all but one of them
+    then agree in both blocks for one way of dealing them to the two sides.
+    Blocks without a place, whose anchor may occur twice in them, always stay.
+    """
+    seen: dict[tuple[int, int, bytes], tuple[int, int]] = {}
+    kept = set()
+    for key, (place, data) in rows.items():
+        if place is None:
+            kept.add(key)
+            continue
+        for before in range(0, _BESIDE, _STEP):
+            start, stop = place - before, place - before + LENGTH - _STEP
+            if start >= 0 and stop <= len(data):
+                other = seen.setdefault((key[0], before, data[start:stop]), key)
+                if other != key:
+                    kept.update((key, other))
+    return [key for key in rows if key in kept]
 
 
 def _indexed(table: pa.Table) -> pa.Table:
     """Repeated spans of one index's blocks; a block that was sent twice counts once."""
-    rows = {(a, b): data for a, b, data in zip(*(table[n].to_pylist() for n in ("anchor", "block", "bytes")))}
-    found = [(a, b, *span) for (a, b), spans in
-             zip(rows, RunLengthIndex(list(rows.values())).repeats(LENGTH)) for span in spans]
+    rows = {(a, b): (place, data) for a, b, place, data in
+            zip(*(table[n].to_pylist() for n in ("anchor", "block", "place", "bytes")))}
+    shared = _may_share(rows)
+    spans_of = RunLengthIndex([rows[key][1] for key in shared]).repeats(LENGTH) if shared else []
+    found = [(*key, *span) for key, spans in zip(shared, spans_of) for span in spans]
     kinds = (pa.int64(), pa.int64(), pa.int32(), pa.int32())
     columns = list(zip(*found)) or [()] * 4
     return pa.table([pa.array(c, k) for c, k in zip(columns, kinds)], ["anchor", "block", "from", "to"])
@@ -140,22 +167,24 @@ def repeated_spans(docs: DataFrame, anchor_blocks: int = ANCHOR_BLOCKS,
     folder = new_work_dir(spark, "repeated-passages")
     texts = docs.select("text", F.xxhash64("text").alias("text_key")).where(F.octet_length("text") >= LENGTH)
     blocks = stored(texts.mapInArrow(
-        _blocks, "text_key long, start int, stop int, anchor long, inner boolean, block long"),
+        _blocks, "text_key long, start int, stop int, anchor long, inner boolean, place int, block long"),
         f"{folder}/blocks")
     distinct = stored(blocks.groupBy("anchor", "block").agg(
         F.count(F.lit(1)).alias("uses"), F.max("inner").alias("inner"),
-        F.min(F.struct("text_key", "start", "stop")).alias("place")), f"{folder}/distinct")
+        F.min(F.struct("text_key", "start", "stop", "place")).alias("first")), f"{folder}/distinct")
     # An index is needed where an anchor has different blocks, or one that may repeat itself.
     # If each of them occurs twice there is nothing left to find.
     anchors = stored(distinct.groupBy("anchor").agg(
         F.count(F.lit(1)).alias("n"), F.max("inner").alias("inner"), F.min("uses").alias("fewest"))
         .where("(n > 1 or inner) and fewest = 1")
-        .select("anchor", (F.col("n") > anchor_blocks).alias("hot")), f"{folder}/anchors")
+        .select("anchor", (F.col("n") > anchor_blocks).alias("hot"), F.col("inner").alias("twice")),
+        f"{folder}/anchors")
     wanted = stored(distinct.join(anchors, "anchor").select(
-        "place.text_key", F.struct("anchor", "block", "hot", "place.start", "place.stop").alias("w"))
+        "first.text_key", F.struct("anchor", "block", "hot", "first.start", "first.stop",
+                                   F.when(~F.col("twice"), F.col("first.place")).alias("place")).alias("w"))
         .groupBy("text_key").agg(F.collect_list("w").alias("wanted")), f"{folder}/wanted")
     sent = stored(texts.join(wanted, "text_key").select("text", "wanted").mapInArrow(
-        _texts_of_blocks, "anchor long, block long, hot boolean, bytes binary"), f"{folder}/texts")
+        _texts_of_blocks, "anchor long, block long, hot boolean, place int, bytes binary"), f"{folder}/texts")
     size = sent.where("not hot").agg(F.sum(F.octet_length("bytes"))).first()[0] or 0
     shard = F.pmod(F.xxhash64("anchor"), F.lit(1 + size // index_bytes))
     found = (sent.where("not hot").withColumn("shard", shard).groupBy("shard")
@@ -166,7 +195,7 @@ def repeated_spans(docs: DataFrame, anchor_blocks: int = ANCHOR_BLOCKS,
     counted = strings.join(often, "string").select(
         "anchor", "block", "from", (F.col("from") + LENGTH).alias("to"))
     whole = distinct.where("uses > 1").select(
-        "anchor", "block", F.lit(0).alias("from"), (F.col("place.stop") - F.col("place.start")
+        "anchor", "block", F.lit(0).alias("from"), (F.col("first.stop") - F.col("first.start")
                                                     + LENGTH - 1).alias("to"))
     parts = stored(found.union(counted).union(whole), f"{folder}/parts")
     return stored(blocks.join(parts, ["anchor", "block"])

@@ -171,6 +171,30 @@ def test_repeated_spans(docs, rows, anchor_blocks):
     assert got == {d: c for d, c in covered.items() if c}
 
 
+def test_only_blocks_that_agree_far_around_their_anchor_are_indexed():
+    pick = random.Random(9)
+
+    def noise(n):
+        return bytes(pick.choice(b"abcdefghij") for _ in range(n))
+    common = {n: noise(n) for n in (60, 120, 170, 200, 201, 230, 400)}
+    rows, strings = {}, {}
+    for n, passage in common.items():
+        for copy in range(3):
+            data = noise(300) + passage + noise(300)
+            starts, stops, anchors, inner, places = repeated_passages.anchored(data)
+            assert not inner.any()
+            for a, b, anchor, place in zip(*(x.tolist() for x in (starts, stops, anchors, places))):
+                key = (anchor, 1000 * n + 10 * a + copy)
+                rows[key] = (place - a, data[a:b + 199])
+                strings[key] = {data[i:i + 200] for i in range(a, b)}
+    often = Counter(s for some in strings.values() for s in some)
+    repeated = {key for key, some in strings.items() if any(often[s] > 1 for s in some)}
+    kept = set(repeated_passages._may_share(rows))
+    same_anchor = Counter(anchor for anchor, _ in rows)
+    assert repeated and repeated <= kept
+    assert {key for key in rows if same_anchor[key[0]] > 1 and key[1] // 1000 < 179}.isdisjoint(kept)
+
+
 def test_repeats_are_cut_out_and_columns_stay(docs, empty):
     got = repeated_passages.without_repeats(docs)
     assert got.columns == docs.columns and got.count() == docs.count()
