@@ -16,8 +16,8 @@ import pytest
 
 import corpus_pipeline
 from contrail.llm import (
-    compression_quality, decontaminate, language_model, license_join, near_duplicates, packing,
-    repeated_passages, rule_list, token_records, toxicity)
+    components, compression_quality, decontaminate, language_model, license_join, near_duplicates, packing,
+    repeated_passages, rule_list, shared, token_records, toxicity)
 from contrail.llm.run_length_index import RunLengthIndex
 from contrail.llm.token_ids import WordEncoder
 
@@ -137,6 +137,32 @@ def test_a_large_group_of_near_copies_is_one_component(spark):
     assert {r.component_id for r in got.collect()} == {0}
 
 
+def test_components_are_whole_and_their_links_are_read_once(spark, monkeypatch):
+    pick = random.Random(8)
+    names = pick.sample(range(10_000), 700)
+    pairs = list(zip(names[:99], names[1:100]))                              # a long path
+    pairs += [(max(names[100:200]), n) for n in names[100:200]]              # a star, its centre linked with itself
+    pairs += [tuple(pick.sample(names[200:300], 2)) for _ in range(2000)]    # a dense group
+    pairs += [tuple(pick.sample(names[300:], 2)) for _ in range(250)]        # many small ones
+    smallest = {n: n for pair in pairs for n in pair}
+    for _ in smallest:
+        before = dict(smallest)
+        for a, b in pairs:
+            smallest[a] = smallest[b] = min(smallest[a], smallest[b])
+        if smallest == before:
+            break
+    read = []
+
+    def stored(df, path):
+        out = shared.stored(df, path)
+        read.extend([out.count()] * path.endswith("links"))
+        return out
+    monkeypatch.setattr(components, "stored", stored)
+    found = components.smallest_reachable(spark.createDataFrame(pairs, "a long, b long"))
+    assert sorted(tuple(r) for r in found.select("node", "label").collect()) == sorted(smallest.items())
+    assert len(read) > 1 and read[-1] == 0 and sum(read[1:]) < read[0] / 2
+
+
 def test_no_link_is_lost_in_a_group_of_borderline_copies(spark):
     pick, base, copies = random.Random(5), [f"word{i}" for i in range(300)], []
     for i in range(240):
