@@ -100,18 +100,24 @@ def store_generated(spark: SparkSession, path: str, rows: DataFrame, key: str) -
 
 # ---------------------------------------------------------------- fact
 
-def newer_changes(spark: SparkSession, fact_path: str, changed: DataFrame) -> DataFrame:
+def newer_changes(spark: SparkSession, fact_path: str, changed: DataFrame, path: str) -> DataFrame:
     """Of ``changed`` (one change per id), those newer than what the fact holds of their id.
 
     Only the touched ids are looked up, by their times alone.  A delete stays
     in the fact as a row, so an older change that arrives later never revives
-    the id.
+    the id.  The result is stored in ``path``, unless the fact is empty: then
+    all of ``changed`` is new and is returned as it is.
     """
+    stored = read_batches(spark, fact_path, FACT_SCHEMA)
+    if stored.isEmpty():
+        return changed
     times = F.struct(F.timestamp_millis("event_time"), "ingestion_time")
-    known = (read_batches(spark, fact_path, FACT_SCHEMA).select("id", *FACT_ORDER)
+    known = (stored.select("id", *FACT_ORDER)
              .join(changed.select("id"), "id", "left_semi")
              .groupBy("id").agg(F.max(F.struct(*FACT_ORDER)).alias("known")))
-    return changed.join(known, "id", "left").where(F.col("known").isNull() | (times > F.col("known"))).drop("known")
+    (changed.join(known, "id", "left").where(F.col("known").isNull() | (times > F.col("known"))).drop("known")
+     .write.parquet(path))
+    return spark.read.parquet(path)
 
 
 def read_fact(spark: SparkSession, fact_path: str) -> DataFrame:
@@ -222,15 +228,14 @@ def merge_changes(wh: Warehouse, raw: DataFrame, as_of: dt.date, batch: int, wri
     """Merge raw change rows into the star, as batch number ``batch``.
 
     The rows are reduced to the newest change of each id, so no id is merged
-    twice.  What is newer than the stored fact is written once and read back:
-    new members go to the dimensions, then the flights to the fact.  Repeating
-    a batch, or merging rows again, changes nothing.
+    twice.  Of what is newer than the stored fact, new members go to the
+    dimensions, then the flights to the fact.  Repeating a batch, or merging
+    rows again, changes nothing.
     """
     spark = wh.spark
     folder = new_work_dir(spark, "merge")
     changes.latest_changes(raw, keep_deleted=True).write.parquet(f"{folder}/changed")
-    newer_changes(spark, wh.fact_path, spark.read.parquet(f"{folder}/changed")).write.parquet(f"{folder}/newer")
-    newer = spark.read.parquet(f"{folder}/newer")
+    newer = newer_changes(spark, wh.fact_path, spark.read.parquet(f"{folder}/changed"), f"{folder}/newer")
     dead = changes.is_delete(F.col("isDelete"), F.col("operation"))
     staged = staging.stage_flights(newer.where(~dead), keep_id=True)
     dims = {name: merge_dimension(spark, wh.dim_path(name), members, dimensions.DIMENSIONS[name])

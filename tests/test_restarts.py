@@ -5,6 +5,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
+from contrail.operators import changes
 from contrail.plans import operational, warehouse
 from contrail.schemas import LANDED_SCHEMA, struct_of
 from contrail.sources.batches import newest_rows, read_batches, write_batch
@@ -127,6 +128,19 @@ def test_late_files_never_revive_a_deleted_flight(spark, tmp_path):
     assert {i for i, _ in copy((1, 40, "c", "again"))} == {1, 2}
 
 
+def test_only_a_fact_with_rows_is_compared_with_changes(spark, tmp_path):
+    """Made-up changes: an id that comes twice, one that is deleted, and a row without id."""
+    wh = warehouse.Warehouse(spark, str(tmp_path / "warehouse"))
+    tables = write_flight_changes(spark, tmp_path, {"id": 1, "dep_delay": 5.0}, {"id": 1, "dep_delay": 7.0, "event_time": 1767139300000},
+                                  {"id": 2, "operation": "d"}, {"id": None})
+    raw = spark.read.parquet(f"{tables}/raw_flights.parquet")
+    changed = changes.latest_changes(raw, keep_deleted=True)
+    assert warehouse.newer_changes(spark, wh.fact_path, changed, str(tmp_path / "first")) is changed
+    warehouse.merge_changes(wh, raw, dt.date(2025, 12, 31), 0)
+    assert {(r.id, r.departure_delay) for r in wh.fact().collect()} == {(1, 7)}
+    assert warehouse.newer_changes(spark, wh.fact_path, changed, str(tmp_path / "again")).isEmpty()
+
+
 def test_the_staging_view_follows_the_raw_folder(spark, tmp_path):
     raw = spark.read.parquet(f"{sf_dir('0.001')}/raw_flights.parquet").where("id is not null").limit(10)
     path = str(tmp_path / "raw")
