delay_by_weekday_and_period: read only the needed columns of the fact

Symptom: to find the newest row of each flight, the quality checks and then the dashboard each shuffled all 25 columns of the fact, though they use 17 and four.
Evidence: on 126,957 change rows the two reads shuffled 12 MB each, out of 42 MB for the whole job; Spark cannot drop unused columns from rows that are compared as a whole.
Fix: Warehouse.fact takes the names of the wanted columns, and both readers give theirs.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1694 -> 1354 s, shuffle 6.12 -> 3.30 GB, spill 0.00 -> 0.00 GB, read 3.56 -> 2.45 GB, longest task 42 -> 34 s, peak JVM execution memory of a task 570 -> 570 MB; at 6 GB of input CPU 5768 -> 4606 s, shuffle 36.57 -> 19.69 GB, spill 2.93 -> 2.94 GB, read 21.34 -> 14.83 GB, longest task 47 -> 45 s, peak JVM execution memory of a task 1074 -> 1074 MB; with hot keys, at 1 GB of input CPU 1674 -> 1360 s, shuffle 6.15 -> 3.31 GB, spill 0.00 -> 0.00 GB, read 3.56 -> 2.45 GB, longest task 30 -> 30 s, peak JVM execution memory of a task 570 -> 570 MB.

@@ -21,6 +21,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from ..operators import changes, dashboards, dimensions, facts, quality, staging
 from ..schemas import BOOLEAN, FACT_COLUMNS, FACT_NAMES, LANDED_SCHEMA, LONG, RAW_TABLE_SCHEMA, TIMESTAMP, struct_of
@@ -35,6 +36,7 @@ FACT_ORDER = ("event_time", "ingestion_datetime")
 TAXI_AND_CAUSES = ["taxi_out_time", "taxi_in_time", "carrier_delay", "weather_delay",
                    "nas_delay", "security_delay", "late_aircraft_delay"]
 TIME_KEYS = [key for _, key in facts.TIME_ROLES]
+CHECKED_COLUMNS = ["date_id", *TIME_KEYS, "origin_id", "destination_id", "status_id", *TAXI_AND_CAUSES]
 #: A stored fact row: the fact, what decides between changes of one id, and whether the newest is a delete.
 FACT_SCHEMA = struct_of([("id", LONG), *FACT_COLUMNS, *[(n, TIMESTAMP) for n in FACT_ORDER], ("deleted", BOOLEAN)])
 
@@ -120,10 +122,14 @@ def newer_changes(spark: SparkSession, fact_path: str, changed: DataFrame, path:
     return spark.read.parquet(path)
 
 
-def read_fact(spark: SparkSession, fact_path: str) -> DataFrame:
-    """The stored fact: id and the 25 fact columns of every live flight."""
-    newest = newest_rows(spark, fact_path, FACT_SCHEMA, ["id"], FACT_ORDER)
-    return newest.where(~F.col("deleted")).select("id", *FACT_NAMES)
+def read_fact(spark: SparkSession, fact_path: str, columns: list[str] = FACT_NAMES) -> DataFrame:
+    """The stored fact: id and ``columns``, by default all 25, of every live flight.
+
+    The newest row of an id is found by a shuffle, which takes along only what is read here.
+    """
+    schema = StructType([FACT_SCHEMA[n] for n in ("id", *columns, *FACT_ORDER, "deleted")])
+    newest = newest_rows(spark, fact_path, schema, ["id"], FACT_ORDER)
+    return newest.where(~F.col("deleted")).select("id", *columns)
 
 
 # ---------------------------------------------------------------- checks
@@ -220,8 +226,8 @@ class Warehouse:
         return {name: self.spark.read.parquet(self.dim_path(name))
                 for name in [*dimensions.DIMENSIONS, "dim_date", "dim_time"]}
 
-    def fact(self) -> DataFrame:
-        return read_fact(self.spark, self.fact_path)
+    def fact(self, columns: list[str] = FACT_NAMES) -> DataFrame:
+        return read_fact(self.spark, self.fact_path, columns)
 
 
 def merge_changes(wh: Warehouse, raw: DataFrame, as_of: dt.date, batch: int, writer: str = "merge") -> None:
@@ -282,7 +288,7 @@ def nightly_run(wh: Warehouse, landing_dir: str, glob: str, now: dt.datetime,
     if staging_schema:
         publish_staging_view_at(spark, wh.root, wh.raw_path, staging_schema)
     merge_new_rows(wh, now.date())
-    (star_quality_report(wh.fact(), wh.dims()).withColumn("run_at", F.lit(now.strftime("%Y%m%dT%H%M%S")))
+    (star_quality_report(wh.fact(CHECKED_COLUMNS), wh.dims()).withColumn("run_at", F.lit(now.strftime("%Y%m%dT%H%M%S")))
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("run_at").parquet(wh.quality_path))
     return fresh["status"]
 
@@ -317,7 +323,8 @@ def quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 def delay_by_weekday_and_period(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Mean delays by weekday and part of the day, read through the stored calendar and clock."""
     wh = nightly_on_new_warehouse(spark, tables_dir)
-    return dashboards.weekday_and_period(wh.fact(), wh.dims())
+    fact = wh.fact(["date_id", "scheduled_departure_time_id", "departure_delay", "arrival_delay"])
+    return dashboards.weekday_and_period(fact, wh.dims())
 
 
 def publish_staging_view(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -141,6 +141,21 @@ def test_only_a_fact_with_rows_is_compared_with_changes(spark, tmp_path):
     assert warehouse.newer_changes(spark, wh.fact_path, changed, str(tmp_path / "again")).isEmpty()
 
 
+def test_some_columns_of_the_fact_come_without_the_others(spark, tmp_path):
+    """Made-up changes in two batches: an update, a delete, and flights without delay or date."""
+    wh = warehouse.Warehouse(spark, str(tmp_path / "warehouse"))
+    later = {"event_time": 1767139300000}
+    for batch, rows in enumerate([({"dep_delay": 5.0}, {"dep_delay": 6.0}, {"month": None}),
+                                  ({"dep_delay": 7.0, **later}, {"operation": "d", **later}, {"id": None})]):
+        tables = write_flight_changes(spark, tmp_path / str(batch), *rows)
+        warehouse.merge_changes(wh, spark.read.parquet(f"{tables}/raw_flights.parquet"), dt.date(2025, 12, 31), batch)
+    some = wh.fact(["date_id", "departure_delay"])
+    assert {tuple(r) for r in some.collect()} == {(0, "20250601", 7), (2, None, None)}
+    assert some.exceptAll(wh.fact().select(some.columns)).isEmpty()
+    plan = some._jdf.queryExecution().executedPlan().toString()
+    assert "departure_delay" in plan and "arrival_delay" not in plan
+
+
 def test_the_staging_view_follows_the_raw_folder(spark, tmp_path):
     raw = spark.read.parquet(f"{sf_dir('0.001')}/raw_flights.parquet").where("id is not null").limit(10)
     path = str(tmp_path / "raw")
