quality_report: write flights and deletes to the fact in one scan

Symptom: a merge read its new changes twice while writing the fact, once for the flights and once for the deletes.
Evidence: with 126,957 change rows the stage that writes the fact read 204,720 rows to write 102,360; its plan was a union of two scans of the same files.
Fix: stage_changes stages both together and leaves a delete only its id and times, so it still stores no flight data and adds no dimension member.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1494 -> 1337 s, shuffle 4.97 -> 2.82 GB, spill 0.00 -> 0.00 GB, read 3.07 -> 2.19 GB, longest task 29 -> 32 s, peak JVM execution memory of a task 570 -> 570 MB; at 6 GB of input CPU 5367 -> 4355 s, shuffle 29.63 -> 16.82 GB, spill 2.93 -> 2.93 GB, read 18.45 -> 13.16 GB, longest task 47 -> 44 s, peak JVM execution memory of a task 1074 -> 1074 MB; with hot keys, at 1 GB of input CPU 1538 -> 1276 s, shuffle 4.99 -> 2.83 GB, spill 0.00 -> 0.00 GB, read 3.07 -> 2.18 GB, longest task 28 -> 29 s, peak JVM execution memory of a task 570 -> 570 MB.

@@ -24,7 +24,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ..operators import changes, dashboards, dimensions, facts, quality, staging
-from ..schemas import BOOLEAN, FACT_COLUMNS, FACT_NAMES, LANDED_SCHEMA, LONG, RAW_TABLE_SCHEMA, TIMESTAMP, struct_of
+from ..schemas import (BOOLEAN, FACT_COLUMNS, FACT_NAMES, FLIGHT_NAMES, LANDED_SCHEMA, LONG, RAW_TABLE_SCHEMA,
+                       TIMESTAMP, struct_of)
 from ..session import new_work_dir
 from ..sources import files
 from ..sources.batches import newest_rows, query_id, read_batches, write_batch
@@ -122,6 +123,17 @@ def newer_changes(spark: SparkSession, fact_path: str, changed: DataFrame, path:
     return spark.read.parquet(path)
 
 
+def stage_changes(changed: DataFrame) -> DataFrame:
+    """The staged rows of ``changed`` with a mark for deletes, of which only id and times are left.
+
+    So flights and deletes reach the fact in one scan, and whatever a deleted
+    flight held is neither cast nor stored.
+    """
+    dead = changes.is_delete(F.col("isDelete"), F.col("operation"))
+    emptied = changed.withColumns({n: F.when(~dead, F.col(n)) for n in FLIGHT_NAMES} | {"isDelete": dead})
+    return staging.stage_flights(emptied, keep_id=True).withColumnRenamed("isDelete", "deleted")
+
+
 def read_fact(spark: SparkSession, fact_path: str, columns: list[str] = FACT_NAMES) -> DataFrame:
     """The stored fact: id and ``columns``, by default all 25, of every live flight.
 
@@ -242,17 +254,14 @@ def merge_changes(wh: Warehouse, raw: DataFrame, as_of: dt.date, batch: int, wri
     folder = new_work_dir(spark, "merge")
     changes.latest_changes(raw, keep_deleted=True).write.parquet(f"{folder}/changed")
     newer = newer_changes(spark, wh.fact_path, spark.read.parquet(f"{folder}/changed"), f"{folder}/newer")
-    dead = changes.is_delete(F.col("isDelete"), F.col("operation"))
-    staged = staging.stage_flights(newer.where(~dead), keep_id=True)
+    staged = stage_changes(newer)
     dims = {name: merge_dimension(spark, wh.dim_path(name), members, dimensions.DIMENSIONS[name])
-            for name, members in dimensions.members_once(staged).items()}
+            for name, members in dimensions.members_once(staged.where(~F.col("deleted"))).items()}
     dates = store_generated(spark, wh.dim_path("dim_date"), dimensions.dim_date(spark, as_of=as_of), "date_day")
     times = store_generated(spark, wh.dim_path("dim_time"), dimensions.dim_time(spark), "time_id")
-    fact = facts.fact_flights(staged, dates.where(F.col("date_day") <= F.lit(as_of)), times, dims["dim_origin"],
-                              dims["dim_destination"], dims["dim_flight_status"], keep_id=True, carry=FACT_ORDER)
-    deletes = newer.where(dead).select("id", F.timestamp_millis("event_time").alias(FACT_ORDER[0]),
-                                       F.col("ingestion_time").alias(FACT_ORDER[1]), F.lit(True).alias("deleted"))
-    rows = fact.withColumn("deleted", F.lit(False)).unionByName(deletes, allowMissingColumns=True)
+    rows = facts.fact_flights(staged, dates.where(F.col("date_day") <= F.lit(as_of)), times, dims["dim_origin"],
+                              dims["dim_destination"], dims["dim_flight_status"], keep_id=True,
+                              carry=(*FACT_ORDER, "deleted"))
     write_batch(rows, wh.fact_path, batch, writer)
 
 

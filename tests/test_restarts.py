@@ -156,6 +156,23 @@ def test_some_columns_of_the_fact_come_without_the_others(spark, tmp_path):
     assert "departure_delay" in plan and "arrival_delay" not in plan
 
 
+def test_deletes_are_staged_with_the_flights_but_hold_nothing(spark, tmp_path):
+    """Made-up changes; the deleted flights have a time that fits no int."""
+    odd = {"crs_dep_time": 10 ** 12, "dest_city_name": "Gone"}
+    tables = write_flight_changes(spark, tmp_path, {"crs_dep_time": 930, "operation": None, "isDelete": None}, {"isDelete": True, **odd},
+                                  {"operation": "d", **odd})
+    raw = spark.read.parquet(f"{tables}/raw_flights.parquet")
+    staged = warehouse.stage_changes(raw).select("id", "deleted", "scheduled_departure_time", "destination_city", "flight_date")
+    assert {tuple(r) for r in staged.collect()} == {
+        (0, False, 930, None, dt.date(2025, 6, 1)), (1, True, None, None, None), (2, True, None, None, None)}
+    wh = warehouse.Warehouse(spark, str(tmp_path / "warehouse"))
+    warehouse.merge_changes(wh, raw, dt.date(2025, 12, 31), 0)
+    stored = read_batches(spark, wh.fact_path, warehouse.FACT_SCHEMA)
+    assert {(r.id, r.deleted, r.event_time is None) for r in stored.collect()} == {(0, False, False), (1, True, False), (2, True, False)}
+    assert [r.id for r in wh.fact().collect()] == [0]
+    assert [r.city for r in wh.dims()["dim_destination"].collect()] == [None]
+
+
 def test_the_staging_view_follows_the_raw_folder(spark, tmp_path):
     raw = spark.read.parquet(f"{sf_dir('0.001')}/raw_flights.parquet").where("id is not null").limit(10)
     path = str(tmp_path / "raw")
